@@ -44,15 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below this folder, so
     it must be on storage every executor can reach (HDFS, S3, a shared mount).
-    The setting is read from the session; a missing setting is an error rather
-    than a silent fall-back to a machine-local folder.
+    The setting is read from the session; when it is missing, a sub-folder of
+    the session's warehouse folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        # The warehouse folder is the other location a cluster configures on
+        # shared storage; job outputs then land in a sub-folder of it.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = warehouse.rstrip("/") + "/_linkpulse"
     return root
 
 

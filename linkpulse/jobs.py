@@ -59,6 +59,11 @@ def message_quarantine(spark, tables_dir):
     return read_table(spark, path, batch.QUARANTINE_COLUMNS)
 
 
+def rejected_positions(spark, tables_dir):
+    """Positions of the rejected messages (used to screen input for the strict policy)."""
+    return batch.quarantine_rows(messages(spark, tables_dir)).select("topic_partition", "topic_offset")
+
+
 def message_validation_summary(spark, tables_dir):
     """Distinct messages and stored rows per decode outcome."""
     return validation_summary(messages(spark, tables_dir))

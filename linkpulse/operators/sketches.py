@@ -23,7 +23,10 @@ from linkpulse.operators.windows import window_counts
 
 
 def _distinct_estimate(col: str, lg_k: int):
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+    # The HLL sketch ignores empty strings; a one-character prefix keeps ""
+    # as a value of its own (nulls stay null and are not counted).
+    tagged = F.concat(F.lit("#"), F.col(col))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k)), F.lit(0)).cast("long")
 
 
 def approx_unique_visitors(messages: DataFrame, lg_k: int = 12) -> DataFrame:

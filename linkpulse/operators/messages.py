@@ -25,12 +25,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Keeps all rows, copies included.  The payload is parsed once into text
     fields and once for its names; both parses stay JVM-side.
+
+    The two parse results come out of a one-row ``inline`` generator.  A
+    filter on ``reason`` can then not be pushed below the parse (the
+    optimizer would otherwise copy the parse expressions into the filter and
+    parse every payload twice).
     """
     value = F.col("value")
     staged = messages.select(
         *messages.columns,
-        parse_payload(value).alias("_parsed"),
-        F.json_object_keys(value).alias("_names"),
+        F.inline(F.array(F.struct(parse_payload(value).alias("_parsed"),
+                                  F.json_object_keys(value).alias("_names")))),
     )
     parsed = F.col("_parsed")
     reason = decode_reason(value, parsed, F.col("_names"))
@@ -39,17 +44,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_positions(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """One row per broker position (copies of a position are identical rows).
+    """One row per broker position.
+
+    Copies of a position are identical stored rows, so every column derived
+    from them is identical too: ``distinct()`` over the projected columns
+    (which include the position) keeps one row per position.  It plans as a
+    hash aggregate with no aggregation buffers, with map-side partial
+    deduplication.
 
     ``cluster_by`` names columns that are functions of the message (for
     example ``short_id`` and ``window_start``).  When given, the rows are
     hash-partitioned on them and deduplicated within that partitioning, so a
     following aggregation on the same columns needs no second shuffle.
     """
-    keys = list(cluster_by) + POSITION
+    missing = [c for c in POSITION if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_positions needs the position columns, missing {missing}")
     if cluster_by:
         df = df.repartition(*cluster_by)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def accepted_rows(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import utc_day
-from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, enrich
+from linkpulse.functions.ids import click_id_from_position
+from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, DEFAULT_COUNTRY, enrich
 from linkpulse.operators.messages import POSITION, accepted_rows, decode_messages, distinct_positions
 from linkpulse.operators.totals import load_totals, totals_from_cells, totals_to_json
 from linkpulse.operators.windows import cells_from_clicks, window_cells, window_histograms
 from linkpulse.schemas import MESSAGE_FIELDS
-from linkpulse.sinks.tables import read_table, replace_upsert, version_path, write_click_log, write_table
+from linkpulse.sinks.tables import read_table, replace_upsert, version_path, write_table
 
 QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "event_ts", "value", "reason"]
 TOTALS_COLUMNS = ["short_id", "count", "countries", "referers"]
@@ -57,19 +58,69 @@ def enriched_clicks(messages: DataFrame, keep_forwarded_for: bool = False) -> Da
     return enrich(distinct_positions(accepted_rows(messages, wanted)), keep_forwarded_for=keep_forwarded_for)
 
 
+def ingested_rows(messages: DataFrame, keep_forwarded_for: bool = False) -> DataFrame:
+    """Every distinct position decoded once, as a click-log row or a quarantine row.
+
+    ``kind`` is ``click`` for accepted messages (click-log columns filled) or
+    ``rejected`` (``value`` and ``reason`` filled).  Raw payloads are kept
+    only for rejected messages.  One parse and one deduplication shuffle
+    serve both tables.
+    """
+    decoded = decode_messages(messages)
+    ok = F.col("reason").isNull()
+    rows = decoded.select(
+        *POSITION,
+        *[F.when(ok, expr).alias(name) for name, expr in click_log_columns(keep_forwarded_for)],
+        "event_ts",
+        F.when(~ok, F.col("value")).alias("value"),
+        "reason",
+        F.when(ok, F.lit("click")).otherwise(F.lit("rejected")).alias("kind"),
+    )
+    return distinct_positions(rows)
+
+
+def click_log_columns(keep_forwarded_for: bool = False):
+    """(name, expression) pairs of the click-log columns after the position, over decoded rows."""
+    pairs = [
+        ("short_id", F.col("short_id")),
+        ("timestamp", F.col("event_ts")),
+        ("id", click_id_from_position(F.col("topic_partition"), F.col("topic_offset"))),
+        ("short_created_by", F.col("short_created_by")),
+        ("long_url", F.col("long_url")),
+        ("country", F.lit(DEFAULT_COUNTRY)),
+        ("ip_address", F.col("ip_address")),
+        ("user_agent", F.col("user_agent")),
+        ("referer", F.col("referer")),
+        ("request_host", F.col("request_host")),
+    ]
+    if keep_forwarded_for:
+        pairs.append(("x_forwarded_for", F.col("x_forwarded_for")))
+    return pairs
+
+
 def ingest_clicks(spark: SparkSession, messages: DataFrame, out_root: str,
                   keep_forwarded_for: bool = False) -> dict[str, str]:
-    """Write the click log and the quarantine table; return their paths."""
-    paths = {"click_log": f"{out_root}/click_log", "quarantine": f"{out_root}/quarantine"}
-    write_click_log(enriched_clicks(messages, keep_forwarded_for), paths["click_log"])
-    write_table(quarantine_rows(messages), paths["quarantine"])
-    return paths
+    """Write accepted clicks and rejected messages in one pass; return the table path.
+
+    The table is partitioned by ``kind`` and UTC ``day``: the click log is
+    ``kind=click``, the quarantine ``kind=rejected``, and readers of one
+    day or one kind read only those folders.
+    """
+    path = f"{out_root}/messages"
+    rows = ingested_rows(messages, keep_forwarded_for).withColumn("day", utc_day(F.col("event_ts")))
+    write_table(rows, path, ["kind", "day"])
+    return {"click_log": path, "quarantine": path}
 
 
 def read_click_log(spark: SparkSession, path: str, keep_forwarded_for: bool = False) -> DataFrame:
-    """The click log in its column order (the day partition column left out)."""
+    """The click log in its column order, from an ingested table."""
     cols = CLICK_LOG_COLUMNS + (["x_forwarded_for"] if keep_forwarded_for else [])
-    return read_table(spark, path, cols)
+    return spark.read.parquet(path).where(F.col("kind") == "click").select(*cols)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected messages with their reason, from an ingested table."""
+    return spark.read.parquet(path).where(F.col("kind") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
 def totals_from_click_log(click_log: DataFrame, merge: str = "overwrite", null_key: str | None = None,
@@ -106,7 +157,7 @@ def run_fan_out(spark: SparkSession, messages: DataFrame, out_root: str) -> Data
                               time_col="timestamp")
     windows_path = f"{out_root}/window_aggregates"
     write_table(window_histograms(cells), windows_path)
-    log_rows = read_table(spark, paths["click_log"], ["short_id"]).groupBy("short_id").agg(
+    log_rows = read_click_log(spark, paths["click_log"]).groupBy("short_id").agg(
         F.count(F.lit(1)).alias("log_rows"))
     window_clicks = read_table(spark, windows_path, ["short_id", "count"]).groupBy("short_id").agg(
         F.sum("count").alias("window_clicks"))

@@ -44,15 +44,15 @@ def test_backfill_matches_model_and_reruns_identically(spark, odd, scratch):
     first = batch.run_backfill(spark, messages, f"{scratch}/one")
     second = batch.run_backfill(spark, messages, f"{scratch}/two")
     assert _totals(first) == _totals(second) == model.totals(_model_clicks(odd))
-    log_one = {tuple(r) for r in batch.read_click_log(spark, f"{scratch}/one/click_log").collect()}
-    log_two = {tuple(r) for r in batch.read_click_log(spark, f"{scratch}/two/click_log").collect()}
+    log_one = {tuple(r) for r in batch.read_click_log(spark, f"{scratch}/one/messages").collect()}
+    log_two = {tuple(r) for r in batch.read_click_log(spark, f"{scratch}/two/messages").collect()}
     assert log_one == log_two
     positions = {(r[0], r[1]) for r in log_one}
     assert len(positions) == len(log_one) == len(_model_clicks(odd))
     for row in log_one:
         assert row[4] == str(uuid.uuid3(CLICK_ID_NAMESPACE, f"click_events:{row[0]}:{row[1]}"))
-    quarantined = read_table(spark, f"{scratch}/one/quarantine")
-    assert quarantined.count() == jobs.message_quarantine(spark, odd).count()
+    quarantined = sorted(map(tuple, batch.read_quarantine(spark, f"{scratch}/one/messages").collect()))
+    assert quarantined == sorted(map(tuple, jobs.message_quarantine(spark, odd).collect()))
 
 
 def test_fan_out_log_rows_equal_window_clicks(spark, odd, scratch):

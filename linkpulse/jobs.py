@@ -69,11 +69,16 @@ def message_validation_summary(spark, tables_dir):
     return validation_summary(messages(spark, tables_dir))
 
 
-def decode_strict_fail(spark, tables_dir):
+def strict_decode(spark, tables_dir):
     """Accepted messages under the fail-fast policy (raises at the first rejected message)."""
     return batch.strict_accepted(messages(spark, tables_dir))
 
 
+def strict_stop_points(spark, tables_dir):
+    """Per topic partition, where the fail-fast decoder stops and the clicks before and after it."""
+    return quality.strict_stop_points(messages(spark, tables_dir))
+
+
 # --------------------------------------------------------------- click log
 
 def click_log_ingest(spark, tables_dir):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkpulse.functions.decode import REASONS
 from linkpulse.operators.messages import POSITION, accepted_messages, decode_messages, distinct_positions
 
 # Offsets per block of the late-message prefix maximum.
@@ -68,3 +69,39 @@ def message_key_mismatch(messages: DataFrame) -> DataFrame:
     accepted = accepted_messages(messages, ["msg_key", "short_id"])
     return (accepted.where(F.col("msg_key").isNotNull() & (F.col("msg_key") != F.col("short_id")))
             .select(*POSITION, "msg_key", "short_id"))
+
+
+def strict_stop_points(messages: DataFrame) -> DataFrame:
+    """Where the fail-fast decoder stops in each topic partition.
+
+    Under the strict policy a consumer reads a partition in offset order and
+    the job stops at the first rejected message.  Per partition: distinct
+    messages, the first rejected offset and its reason (null when the
+    partition is clean), and the accepted messages before and after that
+    offset, i.e. the clicks the strict job could still deliver and the ones
+    it never reaches.
+
+    Both branches start from the same deduplicated positions (the message
+    count keeps the optimizer from dropping that deduplication), so the
+    shuffle is shared and every payload is parsed once.  The reason travels
+    as its index in ``REASONS`` so every aggregate is a hash aggregate.  The
+    broadcast side holds one row per topic partition, so its size is bounded
+    by the topic's partition count, not by the data.
+    """
+    reasons = F.array(*[F.lit(r) for r in REASONS])
+    code = F.array_position(reasons, F.col("reason")).cast("int")
+    per_position = distinct_positions(decode_messages(messages).select(*POSITION, code.alias("code")))
+    stop = per_position.groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min(F.when(F.col("code").isNotNull(), F.col("topic_offset"))).alias("first_rejected_offset"))
+    accepted = F.col("code").isNull()
+    first = F.col("first_rejected_offset")
+    before = first.isNull() | (F.col("topic_offset") < first)
+    counted = (per_position.join(F.broadcast(stop), "topic_partition")
+               .groupBy("topic_partition", "messages", "first_rejected_offset")
+               .agg(F.max(F.when(F.col("topic_offset") == first, F.col("code"))).alias("code"),
+                    F.count(F.when(accepted & before, 1)).alias("accepted_before"),
+                    F.count(F.when(accepted & ~before, 1)).alias("accepted_after")))
+    return counted.select("topic_partition", "messages", "first_rejected_offset",
+                          F.element_at(reasons, F.col("code")).alias("reason"),
+                          "accepted_before", "accepted_after")

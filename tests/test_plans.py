@@ -103,3 +103,16 @@ def test_strict_policy_passes_clean_input(spark, data_dir):
     clean = messages.join(jobs.rejected_positions(spark, f"{data_dir}/sf0.001"),
                           ["topic_partition", "topic_offset"], "left_anti")
     assert batch.strict_accepted(clean).count() == jobs.decode_messages(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_stop_points_agree_with_the_strict_policy(spark, odd):
+    # A partition holding only the messages before its stop point decodes
+    # cleanly under the strict policy, and yields exactly accepted_before clicks.
+    messages = jobs.messages(spark, odd)
+    stops = jobs.strict_stop_points(spark, odd).collect()
+    assert stops and all(r.accepted_before + r.accepted_after <= r.messages for r in stops)
+    for r in stops:
+        part = messages.where(F.col("topic_partition") == r.topic_partition)
+        if r.first_rejected_offset is not None:
+            part = part.where(F.col("topic_offset") < r.first_rejected_offset)
+        assert batch.strict_accepted(part).count() == r.accepted_before

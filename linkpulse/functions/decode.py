@@ -46,10 +46,10 @@ _JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
-# A plain decimal number, optionally signed: its integer part is exact.
-_PLAIN_NUMBER = r"^[-+]?[0-9]+(\.[0-9]*)?$"
-# Any other numeric form (leading dot, exponent): converted through DOUBLE.
-_OTHER_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+# A plain decimal number, optionally signed: group 1 is its exact integer part.
+_PLAIN_NUMBER = r"^([-+]?[0-9]+)(\.[0-9]*)?$"
+# Any numeric form (leading dot, exponent, plain): converted through DOUBLE.
+_ANY_NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -60,53 +60,70 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value, _RAW_SCHEMA, _JSON_OPTIONS)
 
 
+def creator_parts(text: Column) -> tuple[Column, Column]:
+    """The two readings of a textual ``short_created_by``, each one regex per row.
+
+    ``plain``: the exact integer part of a plain decimal number ("" otherwise);
+    ``number``: the value of any numeric form as DOUBLE (null otherwise).
+    """
+    plain = F.regexp_extract(text, _PLAIN_NUMBER, 1)
+    number = F.when(text.rlike(_ANY_NUMBER), text.try_cast("double"))
+    return plain, number
+
+
+def creator_from_parts(plain: Column, number: Column) -> Column:
+    """INT from ``creator_parts``: the exact integer part of a plain number, else
+    the DOUBLE truncated toward zero; null outside the 32-bit range."""
+    exact = F.when(plain != "", plain.try_cast("decimal(38,0)"))
+    truncated = F.when(F.abs(number) < 2147483649.0,
+                       F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)))
+    value = F.coalesce(exact, truncated.try_cast("decimal(38,0)"))
+    return F.when(value.between(_INT_MIN, _INT_MAX), value.cast("int"))
+
+
 def creator_as_int(text: Column) -> Column:
     """Convert the textual ``short_created_by`` to INT, truncating toward zero.
 
     Null for null, ``""``, non-numeric text and values outside the 32-bit range.
     """
-    plain_int_part = F.regexp_extract(text, r"^([-+]?[0-9]+)", 1)
-    plain_value = F.when(text.rlike(_PLAIN_NUMBER), plain_int_part)
-    as_double = F.when(~text.rlike(_PLAIN_NUMBER) & text.rlike(_OTHER_NUMBER),
-                       text.try_cast("double"))
-    other_value = F.when(as_double.isNotNull() & (F.abs(as_double) < 2147483649.0),
-                         F.when(as_double < 0, F.ceil(as_double)).otherwise(F.floor(as_double)))
-    value = F.coalesce(plain_value.try_cast("decimal(38,0)"),
-                       other_value.try_cast("decimal(38,0)"))
-    return F.when(value.between(_INT_MIN, _INT_MAX), value.cast("int"))
+    return creator_from_parts(*creator_parts(text))
 
 
-def creator_is_bad(text: Column) -> Column:
-    """True when ``short_created_by`` is present but not a usable 32-bit number."""
-    return text.isNotNull() & (text != "") & creator_as_int(text).isNull()
+def creator_is_bad(text: Column, creator: Column | None = None) -> Column:
+    """True when ``short_created_by`` is present but not a usable 32-bit number.
+
+    ``creator`` is ``creator_as_int(text)`` when the caller has computed it.
+    """
+    creator = creator_as_int(text) if creator is None else creator
+    return text.isNotNull() & (text != "") & creator.isNull()
 
 
-def decode_reason(value: Column, parsed: Column, names: Column) -> Column:
+def decode_reason(value: Column, parsed: Column, names: Column, creator: Column | None = None) -> Column:
     """The rejection reason of a payload, or null when it is accepted.
 
-    ``parsed`` is ``parse_payload(value)`` and ``names`` is
-    ``json_object_keys(value)``; they are passed in so callers can compute
-    each parse once and reuse it.
+    ``parsed`` is ``parse_payload(value)``, ``names`` is
+    ``json_object_keys(value)`` and ``creator`` (optional) is the INT
+    ``short_created_by``; they are passed in so callers can compute each
+    parse once and reuse it.
     """
     allowed = F.array(*[F.lit(n) for n in MESSAGE_FIELDS])
     malformed = (value.isNull() | parsed.isNull() | names.isNull()
                  | parsed.getField(CORRUPT_COLUMN).isNotNull())
     unknown = F.size(F.array_except(names, allowed)) > 0
     null_key = parsed.getField("short_id").isNull()
-    bad_type = creator_is_bad(parsed.getField("short_created_by"))
+    bad_type = creator_is_bad(parsed.getField("short_created_by"), creator)
     return (F.when(malformed, F.lit(REASONS[0]))
             .when(unknown, F.lit(REASONS[1]))
             .when(null_key, F.lit(REASONS[2]))
             .when(bad_type, F.lit(REASONS[3])))
 
 
-def decoded_fields(parsed: Column) -> list[Column]:
+def decoded_fields(parsed: Column, creator: Column | None = None) -> list[Column]:
     """The eight typed message fields from ``parse_payload`` output, in message order."""
-    return [
-        (creator_as_int(parsed.getField(name)) if name == "short_created_by"
-         else parsed.getField(name)).alias(name)
-        for name in MESSAGE_FIELDS
-    ]
+    if creator is None:
+        creator = creator_as_int(parsed.getField("short_created_by"))
+    return [(creator if name == "short_created_by" else parsed.getField(name)).alias(name)
+            for name in MESSAGE_FIELDS]
 
 
 def decode_struct(value: Column) -> Column:
@@ -116,5 +133,6 @@ def decode_struct(value: Column) -> Column:
     messages are whatever could be read and must not be used.
     """
     parsed = parse_payload(value)
-    reason = decode_reason(value, parsed, F.json_object_keys(value))
-    return F.struct(reason.alias("reason"), *decoded_fields(parsed))
+    creator = creator_as_int(parsed.getField("short_created_by"))
+    reason = decode_reason(value, parsed, F.json_object_keys(value), creator)
+    return F.struct(reason.alias("reason"), *decoded_fields(parsed, creator))

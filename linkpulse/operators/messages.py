@@ -14,7 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.decode import decode_reason, decoded_fields, parse_payload
+from linkpulse.functions.decode import (
+    creator_from_parts,
+    creator_parts,
+    decode_reason,
+    decoded_fields,
+    parse_payload,
+)
 from linkpulse.schemas import MESSAGE_FIELDS
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -29,7 +35,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The two parse results come out of a one-row ``inline`` generator.  A
     filter on ``reason`` can then not be pushed below the parse (the
     optimizer would otherwise copy the parse expressions into the filter and
-    parse every payload twice).
+    parse every payload twice).  The two readings of ``short_created_by``
+    come out of a second one-row generator for the same reason: the reason
+    and the typed field both use them, and each regular expression then runs
+    once per row.
     """
     value = F.col("value")
     staged = messages.select(
@@ -37,9 +46,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(parse_payload(value).alias("_parsed"),
                                   F.json_object_keys(value).alias("_names")))),
     )
-    parsed = F.col("_parsed")
-    reason = decode_reason(value, parsed, F.col("_names"))
-    fields = decoded_fields(parsed)
+    plain, number = creator_parts(F.col("_parsed").getField("short_created_by"))
+    staged = staged.select("*", F.inline(F.array(F.struct(plain.alias("_plain"), number.alias("_number")))))
+    parsed, creator = F.col("_parsed"), creator_from_parts(F.col("_plain"), F.col("_number"))
+    reason = decode_reason(value, parsed, F.col("_names"), creator)
+    fields = decoded_fields(parsed, creator)
     return staged.select(*messages.columns, reason.alias("reason"), *fields)
 
 

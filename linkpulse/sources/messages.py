@@ -16,9 +16,36 @@ from linkpulse.schemas import MESSAGE_SCHEMA
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read archived click messages (Parquet) with the declared message schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+POSITION_COLUMNS = ["topic_partition", "topic_offset"]
+
+
+def read_message_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read archived click messages (Parquet) with the declared message schema.
+
+    With ``spread`` (the default), an archive that the scan splits into
+    fewer partitions than the session has task slots is spread over all
+    slots first (see ``spread_narrow_input``).
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_narrow_input(messages) if spread else messages
+
+
+def spread_narrow_input(messages: DataFrame) -> DataFrame:
+    """Hash-partition a narrow message scan over every task slot.
+
+    Decoding a payload costs far more than moving it, and a Parquet scan
+    cannot split below a row group, so a small archive written as one or a
+    few row groups would be parsed by one or a few tasks.  When the scan has
+    fewer partitions than ``defaultParallelism`` (so the input is at most
+    slots x ``spark.sql.files.maxPartitionBytes``), the rows are partitioned
+    by their broker position: deterministic on retry, no sort, and copies of
+    a message stay together.  A large archive already has more splits than
+    slots and is returned unchanged, with no shuffle.
+    """
+    slots = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= slots:
+        return messages
+    return messages.repartition(slots, *POSITION_COLUMNS)
 
 
 def read_message_stream(spark: SparkSession, path: str,

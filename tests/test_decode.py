@@ -8,7 +8,7 @@ import pytest
 import model
 from linkpulse.operators.messages import accepted_messages, decode_messages, rejected_messages
 from linkpulse.schemas import MESSAGE_SCHEMA
-from linkpulse.sources import read_message_archive
+from linkpulse.sources import read_message_archive, spread_narrow_input
 
 TS = dt.datetime(2026, 3, 2, 12, 0, 0)
 
@@ -35,6 +35,14 @@ CASES = [
     ('{"short_id":"a","short_created_by":-2147483648}', None, "a", -2147483648),
     ('{"short_id":"a","short_created_by":2147483648}', "bad_type", None, None),
     ('{"short_id":"a","short_created_by":1e3}', None, "a", 1000),
+    ('{"short_id":"a","short_created_by":".5"}', None, "a", 0),
+    ('{"short_id":"a","short_created_by":"-0.9"}', None, "a", 0),
+    ('{"short_id":"a","short_created_by":"+7"}', None, "a", 7),
+    ('{"short_id":"a","short_created_by":"-2147483648.5"}', None, "a", -2147483648),
+    ('{"short_id":"a","short_created_by":"2147483647.99999999999999"}', None, "a", 2147483647),
+    ('{"short_id":"a","short_created_by":" 7"}', "bad_type", None, None),
+    ('{"short_id":"a","short_created_by":"1e400"}', "bad_type", None, None),
+    ('{"short_id":"a","short_created_by":"12345678901234567890123456789012345678901"}', "bad_type", None, None),
     ('{"short_id":12}', None, "12", None),
     ('{"short_id":{"x":1}}', None, '{"x":1}', None),
     ('{"short_id":"a","short_id":"b"}', None, "b", None),
@@ -96,3 +104,20 @@ def test_decode_matches_model_on_odd_table(spark, data_dir):
         fields = None if d["reason"] else {k: d[k] for k in model.FIELDS}
         got[(d["topic_partition"], d["topic_offset"])] = (d["reason"], fields)
     assert got == want
+
+
+def test_narrow_archive_is_spread_over_all_slots(spark, data_dir):
+    path = f"{data_dir}/odd/click_messages.parquet"
+    plain = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    spread = read_message_archive(spark, path)
+    slots = spark.sparkContext.defaultParallelism
+    assert plain.rdd.getNumPartitions() < slots
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_wide_input_is_left_alone(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = [(0, i, TS, None, '{"short_id":"a"}') for i in range(4 * slots)]
+    wide = spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(2 * slots)
+    assert spread_narrow_input(wide) is wide

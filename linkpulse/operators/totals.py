@@ -75,6 +75,20 @@ def ledger_from_totals(totals: DataFrame) -> DataFrame:
     return count_rows.unionByName(entry_rows)
 
 
+def compact_ledger(ledger: DataFrame) -> DataFrame:
+    """One ledger row per ``(short_id, dim, key)`` that folds like the rows it replaces.
+
+    Keeps the value of the latest ordered entry (``max_by`` ignores null
+    ``seq``, i.e. blanked entries) with its ``seq``, and the summed clicks.
+    Folding compacted rows together with newer rows gives the same totals
+    under ``merge="overwrite"`` as folding all original rows.
+    """
+    return (ledger.groupBy("short_id", "dim", "key")
+            .agg(F.max_by(F.col("n"), F.col("seq")).alias("n"), F.max("seq").alias("seq"),
+                 F.sum("clicks").cast("long").alias("clicks"))
+            .select(*LEDGER_COLUMNS))
+
+
 def totals_from_ledger(ledger: DataFrame, merge: str = "overwrite") -> DataFrame:
     """Fold ledger rows into one totals row per link (typed maps, never null)."""
     if merge not in MERGE_MODES:

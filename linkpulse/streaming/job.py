@@ -16,11 +16,24 @@ output of batch N is written to folders owned by N, replacing them, so a
 batch that is replayed after a failure (at any point, including between the
 click-log write and the totals write) rewrites identical rows.
 
-Totals.  Version N is version N-1 with the links touched by batch N replaced
-by a recomputation from the initial totals and *all* cells of those links.
-Cells of a window that arrives in several batches therefore add up before
-the null-referer rule and the latest-window rule are applied, so the totals
-never depend on how the stream is cut into micro-batches.
+Totals.  A window's cells may arrive in several batches, and they must add
+up before the null-referer rule and the latest-window rule are applied, so
+the totals never depend on how the stream is cut into micro-batches.  The job
+therefore keeps two versioned tables besides the totals:
+
+    open_cells/version=N   summed cells of the windows that may still grow:
+                           those within ``close_after_seconds`` of the
+                           newest window seen
+    state/version=N        the closed windows (and the initial totals) folded
+                           to one ledger row per (link, dim, key): the winning
+                           value and its window, and the clicks
+
+A batch adds its cells to the open cells, folds the windows that fall behind
+the horizon into the state of their links, and recomputes the totals of the
+links it touched from their state and open cells.  Its work grows with the
+batch, the open windows and the number of links, not with the age of the
+stream.  A fragment of a window that was already closed is rare but exact:
+its links are rebuilt from the initial totals and all their stored cells.
 
 Click time is the message's ``event_ts`` by default (replayable).  With
 ``click_time="processing"`` each micro-batch is stamped with its processing
@@ -38,14 +51,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, enrich
 from linkpulse.operators.messages import POSITION, decode_messages
-from linkpulse.operators.totals import load_totals, totals_from_cells
+from linkpulse.operators.totals import (
+    compact_ledger,
+    ledger_from_cells,
+    ledger_from_totals,
+    load_totals,
+    totals_from_ledger,
+)
 from linkpulse.operators.windows import cells_from_clicks, window_histograms
 from linkpulse.plans.batch import QUARANTINE_COLUMNS, TOTALS_COLUMNS
-from linkpulse.schemas import MESSAGE_FIELDS, TOTALS_SCHEMA
+from linkpulse.schemas import CELL_SCHEMA, MESSAGE_FIELDS, TOTALS_SCHEMA
 from linkpulse.sinks.tables import batch_path, read_table, version_path, write_batch, write_table
 
 CLICK_TIMES = ("event", "processing")
 BASE_VERSION = "base"
+CELL_KEYS = ["short_id", "window_start", "dim", "key"]
+# Windows further than this behind the newest window are folded into the state.
+CLOSE_AFTER_SECONDS = 600
 
 
 class ClickStreamJob:
@@ -55,12 +77,16 @@ class ClickStreamJob:
     over as the first state; it is parsed once, when the job is prepared.
     ``on_stage(stage, batch_id)`` is called after each write of a batch
     (``"quarantine"``, ``"click_log"``, ``"cells"``, ``"totals"``) and may be
-    used for progress reporting.
+    used for progress reporting.  ``close_after_seconds`` is how far behind
+    the newest window a window stays open to late fragments before it is
+    folded into the state; later fragments are still counted exactly, at the
+    price of rebuilding their links from history.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, totals_text: DataFrame | None = None,
                  click_time: str = "event",
-                 on_stage: Callable[[str, int], None] | None = None) -> None:
+                 on_stage: Callable[[str, int], None] | None = None,
+                 close_after_seconds: int = CLOSE_AFTER_SECONDS) -> None:
         if click_time not in CLICK_TIMES:
             raise ValueError(f"click_time must be one of {CLICK_TIMES}")
         self.spark = spark
@@ -68,6 +94,7 @@ class ClickStreamJob:
         self.totals_text = totals_text
         self.click_time = click_time
         self.on_stage = on_stage or (lambda stage, batch_id: None)
+        self.close_after_seconds = int(close_after_seconds)
 
     # ------------------------------------------------------------ locations
     @property
@@ -86,14 +113,25 @@ class ClickStreamJob:
     def totals_root(self) -> str:
         return f"{self.root}/totals"
 
+    @property
+    def state_root(self) -> str:
+        return f"{self.root}/state"
+
+    @property
+    def open_cells_root(self) -> str:
+        return f"{self.root}/open_cells"
+
     # ----------------------------------------------------------------- setup
     def prepare(self) -> None:
-        """Write the initial totals (parsed from the existing table, or empty)."""
+        """Write the initial totals (parsed from the existing table, or empty) and state."""
         if self.totals_text is not None:
             base = load_totals(self.totals_text)
         else:
             base = self.spark.createDataFrame([], TOTALS_SCHEMA)
         write_table(base, version_path(self.totals_root, BASE_VERSION))
+        base = read_table(self.spark, version_path(self.totals_root, BASE_VERSION), TOTALS_COLUMNS)
+        write_table(compact_ledger(ledger_from_totals(base)), version_path(self.state_root, BASE_VERSION))
+        write_table(self.spark.createDataFrame([], CELL_SCHEMA), version_path(self.open_cells_root, BASE_VERSION))
 
     def plan(self, messages: DataFrame) -> DataFrame:
         """The streaming part of the plan: position deduplication (and the processing stamp)."""
@@ -146,14 +184,71 @@ class ClickStreamJob:
         cells = self.spark.read.parquet(self.cells_root)
         return cells.where(F.col("batch_id") <= batch_id).drop("batch_id")
 
+    def _newest_window(self, cells: DataFrame) -> int | None:
+        """Start of the newest window in ``cells``, in microseconds (None when empty)."""
+        return cells.agg(F.max(F.unix_micros("window_start")).alias("m")).first().m
+
     def _write_totals(self, batch_id: int) -> None:
+        spark = self.spark
         previous_version = BASE_VERSION if batch_id == 0 else batch_id - 1
-        previous = read_table(self.spark, version_path(self.totals_root, previous_version), TOTALS_COLUMNS)
-        base = read_table(self.spark, version_path(self.totals_root, BASE_VERSION), TOTALS_COLUMNS)
-        touched = read_table(self.spark, batch_path(self.cells_root, batch_id), ["short_id"]).distinct()
-        history = (self._cells_upto(batch_id).join(touched, "short_id", "left_semi")
-                   .groupBy("short_id", "window_start", "dim", "key").agg(F.sum("n").alias("n")))
-        recomputed = totals_from_cells(history, previous=base.join(touched, "short_id", "left_semi"))
+        previous = read_table(spark, version_path(self.totals_root, previous_version), TOTALS_COLUMNS)
+        state = read_table(spark, version_path(self.state_root, previous_version))
+        open_cells = read_table(spark, version_path(self.open_cells_root, previous_version), CELL_KEYS + ["n"])
+        new = read_table(spark, batch_path(self.cells_root, batch_id), CELL_KEYS + ["n"])
+
+        # The horizon is derived from stored tables only, so a replayed batch sees the same one.
+        lag = self.close_after_seconds * 1_000_000
+        newest_before = self._newest_window(open_cells)
+        newest_now = max([t for t in (newest_before, self._newest_window(new)) if t is not None], default=None)
+        if newest_now is None:
+            write_table(state, version_path(self.state_root, batch_id))
+            write_table(open_cells, version_path(self.open_cells_root, batch_id))
+            write_table(previous, version_path(self.totals_root, batch_id))
+            return
+        horizon = newest_now - lag
+        window_micros = F.unix_micros("window_start")
+
+        touched = new.select("short_id").distinct()
+        late = None
+        if newest_before is not None:
+            late = new.where(window_micros < F.lit(newest_before - lag))
+            if late.isEmpty():
+                late = None
+
+        cells = open_cells.unionByName(new).groupBy(*CELL_KEYS).agg(F.sum("n").alias("n"))
+        if late is not None:
+            late_links = late.select("short_id").distinct()
+            cells = cells.join(late_links, "short_id", "left_anti")
+        closing = window_micros < F.lit(horizon)
+        moving = cells.where(closing)
+        moved_links = moving.select("short_id").distinct()
+        folded = compact_ledger(state.join(moved_links, "short_id", "left_semi")
+                                .unionByName(ledger_from_cells(moving)))
+        changed = moved_links
+        new_state = [folded]
+        new_open = [cells.where(~closing)]
+        if late is not None:
+            base = read_table(spark, version_path(self.totals_root, BASE_VERSION), TOTALS_COLUMNS)
+            history = (self._cells_upto(batch_id).join(late_links, "short_id", "left_semi")
+                       .groupBy(*CELL_KEYS).agg(F.sum("n").alias("n")))
+            new_state.append(compact_ledger(
+                ledger_from_totals(base.join(late_links, "short_id", "left_semi"))
+                .unionByName(ledger_from_cells(history.where(closing)))))
+            new_open.append(history.where(~closing))
+            changed = changed.unionByName(late_links).distinct()
+        kept_state = state.join(changed, "short_id", "left_anti")
+        for part in new_state:
+            kept_state = kept_state.unionByName(part)
+        merged_open = new_open[0]
+        for part in new_open[1:]:
+            merged_open = merged_open.unionByName(part)
+        write_table(kept_state, version_path(self.state_root, batch_id))
+        write_table(merged_open, version_path(self.open_cells_root, batch_id))
+
+        state = read_table(spark, version_path(self.state_root, batch_id)).join(touched, "short_id", "left_semi")
+        open_cells = read_table(spark, version_path(self.open_cells_root, batch_id)).join(
+            touched, "short_id", "left_semi")
+        recomputed = totals_from_ledger(state.unionByName(ledger_from_cells(open_cells)))
         kept = previous.join(touched, "short_id", "left_anti")
         write_table(kept.unionByName(recomputed.select(*TOTALS_COLUMNS)),
                     version_path(self.totals_root, batch_id))

@@ -104,3 +104,20 @@ def test_event_time_windows_drop_late_rows(spark, tmp_path):
         start_event_time_windows(stream, out, checkpoint, trigger={"availableNow": True}).awaitTermination()
     got = {(r.window_start.second, r["count"]) for r in spark.read.parquet(out).collect()}
     assert got == {(0, 3), (10, 1), (20, 2)}
+
+
+@pytest.mark.parametrize("close_after", [0, 30 * 24 * 3600])
+def test_totals_do_not_depend_on_when_windows_close(spark, data_dir, tmp_path, close_after):
+    # 0: every window closes once a newer one is seen, so late fragments rebuild
+    # their links from history; 30 days: no window ever closes.
+    tables = f"{data_dir}/odd"
+    source = tmp_path / "source"
+    source.mkdir()
+    job = ClickStreamJob(spark, str(tmp_path / "out"), totals_text=jobs.snapshot(spark, tables),
+                         close_after_seconds=close_after)
+    table = pq.read_table(f"{tables}/click_messages.parquet")
+    _run_chunks(spark, job, str(source), str(tmp_path / "checkpoint"), table, chunks=3)
+    assert _totals(job.latest_totals()) == _totals(jobs.totals_takeover_merge(spark, tables))
+    state = job.spark.read.parquet(job.state_root)
+    open_cells = job.spark.read.parquet(job.open_cells_root)
+    assert state.count() > 0 and open_cells.count() > 0

@@ -198,22 +198,21 @@ class ClickStreamJob:
 
         # The horizon is derived from stored tables only, so a replayed batch sees the same one.
         lag = self.close_after_seconds * 1_000_000
+        window_micros = F.unix_micros("window_start")
         newest_before = self._newest_window(open_cells)
-        newest_now = max([t for t in (newest_before, self._newest_window(new)) if t is not None], default=None)
+        late_mark = F.lit(newest_before - lag) if newest_before is not None else F.lit(None).cast("long")
+        seen = new.agg(F.max(window_micros).alias("newest"),
+                       F.count(F.when(window_micros < late_mark, 1)).alias("late")).first()
+        newest_now = max([t for t in (newest_before, seen.newest) if t is not None], default=None)
         if newest_now is None:
             write_table(state, version_path(self.state_root, batch_id))
             write_table(open_cells, version_path(self.open_cells_root, batch_id))
             write_table(previous, version_path(self.totals_root, batch_id))
             return
         horizon = newest_now - lag
-        window_micros = F.unix_micros("window_start")
 
         touched = new.select("short_id").distinct()
-        late = None
-        if newest_before is not None:
-            late = new.where(window_micros < F.lit(newest_before - lag))
-            if late.isEmpty():
-                late = None
+        late = new.where(window_micros < late_mark) if seen.late else None
 
         cells = open_cells.unionByName(new).groupBy(*CELL_KEYS).agg(F.sum("n").alias("n"))
         if late is not None:

@@ -67,16 +67,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Set ``spark.checkpoint.dir`` to ``default`` only when it is unset.
+    """Use ``default`` as the checkpoint folder only when ``spark.checkpoint.dir`` is unset.
 
     Meant for tests and local runs; a cluster names its own shared folder.
+    ``spark.checkpoint.dir`` is a core setting that a running session cannot
+    change, so the folder is given to the SparkContext, where
+    ``checkpoint_root`` finds it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing
     os.makedirs(default, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
-    return default
+    return spark.sparkContext.getCheckpointDir()

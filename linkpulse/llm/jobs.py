@@ -1,7 +1,7 @@
 """The operators over a folder of tables, with production parameters.
 
 Every function takes ``(spark, tables_dir)`` and returns one row per document,
-page or vector, without the texts.
+page or vector.
 """
 
 from __future__ import annotations
@@ -9,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkpulse.llm.boilerplate import drop_site_boilerplate
 from linkpulse.llm.decontamination import mark_contamination
 from linkpulse.llm.mixing import mix_sources, word_count
 from linkpulse.llm.near_duplicates import near_duplicate_groups
+from linkpulse.llm.quality import score_quality
 from linkpulse.llm.sharding import byte_size, shard_by_metadata
 from linkpulse.llm.storage import stored
 from linkpulse.llm.toxicity import score_toxicity
+from linkpulse.llm.vector_links import link_vectors
+from linkpulse.llm.warc import archive_pages, read_archives
 
 SHARDS = 8
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -78,3 +83,28 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document: 85 % of their runs of four words in common, over any chain of links."""
     return near_duplicate_groups(read(spark, tables, "documents"), shingle=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document; labels of fold 0 of 5 are never learned from."""
+    held_out = fold(5) == 0
+    scored = score_quality(read(spark, tables, "documents").select("doc_id", "text"), read(spark, tables, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def site_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The text of every page without the lines that its site repeats."""
+    cleaned = drop_site_boilerplate(read(spark, tables, "pages"))
+    return cleaned.select("page_id", "host", (F.size("lines") + F.col("n_dropped")).alias("n_lines"), "n_dropped", F.array_join("lines", "\n").alias("text"))
+
+
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate group of every embedding, and whether it is the one of its group to keep."""
+    return link_vectors(read(spark, tables, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives and return what the archives hold for each."""
+    page = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return read_archives(archive_pages(read(spark, tables, "pages"))).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

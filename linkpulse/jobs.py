@@ -168,13 +168,13 @@ def link_totals_null_label(spark, tables_dir):
 
 def totals_from_click_history(spark, tables_dir):
     """Per-link totals recomputed from the stored click log (repeated ids count once)."""
-    log = history(spark, tables_dir).dropDuplicates(["id"])
+    log = history(spark, tables_dir).distinct()
     return batch.totals_from_click_log(log)
 
 
 def totals_snapshot_parse(spark, tables_dir):
     """The existing totals table with its JSON text maps parsed into typed maps."""
-    return totals.load_totals(snapshot(spark, tables_dir))
+    return batch.take_over_totals(snapshot(spark, tables_dir), scratch_path(spark, "snapshot"))
 
 
 def totals_takeover_merge(spark, tables_dir):
@@ -198,7 +198,7 @@ def daily_incremental_totals(spark, tables_dir):
 def referer_map_sizes(spark, tables_dir):
     """Key counts and JSON size of each link's merged maps."""
     merged = totals.totals_from_cells(windows.window_cells(messages(spark, tables_dir)),
-                                      previous=totals.load_totals(snapshot(spark, tables_dir)))
+                                      previous=totals_snapshot_parse(spark, tables_dir))
     return merged.select("short_id", F.size("countries").cast("long").alias("country_keys"),
                          F.size("referers").cast("long").alias("referer_keys"),
                          F.char_length(map_to_json(F.col("referers"))).cast("long").alias("referers_chars"))
@@ -332,3 +332,23 @@ def approx_top_referers(spark, tables_dir):
 
 def approx_window_count_quantiles(spark, tables_dir):
     return sketches.approx_window_count_quantiles(messages(spark, tables_dir))
+
+
+def visitor_sessions(spark, tables_dir):
+    """Each visitor's clicks grouped into visits."""
+    return reports.visitor_sessions(messages(spark, tables_dir))
+
+
+def campaign_clicks(spark, tables_dir):
+    """Clicks, links and visitors per marketing campaign over the click log and the new messages."""
+    return reports.campaign_clicks(history(spark, tables_dir), messages(spark, tables_dir))
+
+
+def ingest_gap_report(spark, tables_dir):
+    """Stretches of the stream that the live job never processed, and the clicks lost in each."""
+    return quality.ingest_gaps(messages(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "message_ingest")))
+
+
+def click_log_day_backfill(spark, tables_dir):
+    """Totals of each week on record, rebuilt from the days of the click log that it covers."""
+    return batch.run_weekly_backfills(spark, history(spark, tables_dir), scratch_path(spark, "backfill"))

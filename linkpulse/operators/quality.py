@@ -72,36 +72,45 @@ def message_key_mismatch(messages: DataFrame) -> DataFrame:
 
 
 def strict_stop_points(messages: DataFrame) -> DataFrame:
-    """Where the fail-fast decoder stops in each topic partition.
-
-    Under the strict policy a consumer reads a partition in offset order and
-    the job stops at the first rejected message.  Per partition: distinct
-    messages, the first rejected offset and its reason (null when the
-    partition is clean), and the accepted messages before and after that
-    offset, i.e. the clicks the strict job could still deliver and the ones
-    it never reaches.
-
-    Both branches start from the same deduplicated positions (the message
-    count keeps the optimizer from dropping that deduplication), so the
-    shuffle is shared and every payload is parsed once.  The reason travels
-    as its index in ``REASONS`` so every aggregate is a hash aggregate.  The
-    broadcast side holds one row per topic partition, so its size is bounded
-    by the topic's partition count, not by the data.
+    """Where the fail-fast decoder would stop in each topic partition that holds a rejected message.
+
+    Gives the first rejected offset and its reason, and the accepted messages before and after it: the
+    clicks that a strict job could still deliver and those it never reaches.
     """
     reasons = F.array(*[F.lit(r) for r in REASONS])
     code = F.array_position(reasons, F.col("reason")).cast("int")
     per_position = distinct_positions(decode_messages(messages).select(*POSITION, code.alias("code")))
-    stop = per_position.groupBy("topic_partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min(F.when(F.col("code").isNotNull(), F.col("topic_offset"))).alias("first_rejected_offset"))
-    accepted = F.col("code").isNull()
-    first = F.col("first_rejected_offset")
-    before = first.isNull() | (F.col("topic_offset") < first)
-    counted = (per_position.join(F.broadcast(stop), "topic_partition")
-               .groupBy("topic_partition", "messages", "first_rejected_offset")
-               .agg(F.max(F.when(F.col("topic_offset") == first, F.col("code"))).alias("code"),
-                    F.count(F.when(accepted & before, 1)).alias("accepted_before"),
-                    F.count(F.when(accepted & ~before, 1)).alias("accepted_after")))
-    return counted.select("topic_partition", "messages", "first_rejected_offset",
-                          F.element_at(reasons, F.col("code")).alias("reason"),
+    stop = per_position.where("code is not null").groupBy("topic_partition").agg(
+        F.min(F.struct("topic_offset", "code")).alias("stop"))
+    offset, accepted = F.col("stop.topic_offset"), F.col("code").isNull()
+    counted = per_position.join(stop, "topic_partition").groupBy("topic_partition", "stop").agg(
+        F.count(F.when(accepted & (F.col("topic_offset") < offset), 1)).alias("accepted_before"),
+        F.count(F.when(accepted & (F.col("topic_offset") > offset), 1)).alias("accepted_after"))
+    return counted.select("topic_partition", offset.alias("stop_offset"), F.element_at(reasons, F.col("stop.code")).alias("reason"),
                           "accepted_before", "accepted_after")
+
+
+def ingest_gaps(messages: DataFrame, ingest: DataFrame, block: int = 100_000) -> DataFrame:
+    """Runs of neighbouring messages that have no row in ``ingest``, with the clicks lost in each.
+
+    Neighbours are found within blocks of ``block`` offsets, so no task sorts a whole topic partition; runs that
+    reach over the end of a block are then put together from one row per block and run.
+    """
+    decoded = distinct_positions(decode_messages(messages).select(
+        *POSITION, "event_ts", F.when(F.col("reason").isNull(), F.col("short_id")).alias("short_id")))
+    seen = ingest.select(*POSITION).distinct().withColumn("seen", F.lit(True))
+    marked = decoded.join(seen, POSITION, "left").withColumns({
+        "seen": F.coalesce("seen", F.lit(False)), "block": F.floor(F.col("topic_offset") / block)})
+    within = Window.partitionBy("topic_partition", "block").orderBy("topic_offset").rowsBetween(Window.unboundedPreceding, 0)
+    runs = marked.withColumn("run", F.count(F.when(F.col("seen"), 1)).over(within))
+    # Processed messages before a missed one number its run; the blocks before add theirs.
+    blocks = marked.groupBy("topic_partition", "block").agg(F.count(F.when(F.col("seen"), 1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("topic_partition").orderBy("block")) - F.col("n")
+    missed = runs.where(~F.col("seen")).join(blocks.withColumn("before", before), ["topic_partition", "block"])
+    per_link = missed.groupBy("topic_partition", (F.col("before") + F.col("run")).alias("gap"), "short_id").agg(
+        F.min("topic_offset").alias("lo"), F.max("topic_offset").alias("hi"), F.count("*").alias("n"),
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    return per_link.groupBy("topic_partition", "gap").agg(
+        F.min("lo").alias("first_offset"), F.max("hi").alias("last_offset"), F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("short_id").isNotNull(), F.col("n"))), F.lit(0)).alias("clicks"), F.count("short_id").alias("links"),
+        F.min("first").alias("first_event"), F.max("last").alias("last_event")).drop("gap")

@@ -305,7 +305,7 @@ def new_links_report(messages: DataFrame, totals_text: DataFrame) -> DataFrame:
 
 def dormant_links(messages: DataFrame, totals_text: DataFrame) -> DataFrame:
     """Rows of the existing totals table whose link got no accepted click."""
-    clicked = accepted_messages(messages, ["short_id"]).select("short_id")
+    clicked = accepted_rows(messages, ["short_id"]).select("short_id").distinct()
     return totals_text.select("short_id", "count").join(clicked, "short_id", "left_anti")
 
 
@@ -336,4 +336,31 @@ def snapshot_reconciliation(totals_text: DataFrame, history: DataFrame) -> DataF
 
 def click_history_dedup(history: DataFrame) -> DataFrame:
     """The stored click log with one row per click id (repeats are identical rows)."""
-    return history.dropDuplicates(["id"])
+    return history.distinct()
+
+
+def visitor_sessions(messages: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Each address's clicks over all links, cut into visits by pauses longer than ``pause``."""
+    clicks = accepted_messages(messages, ["event_ts", "short_id", "ip_address"]).where("ip_address is not null")
+    # A session window ends before the next click at its very end; one microsecond more lets an exact pause continue the visit.
+    visits = clicks.groupBy("ip_address", F.session_window("event_ts", f"{pause} 1 microsecond")).agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+        F.count("*").alias("clicks"), F.size(F.collect_set("short_id")).cast("long").alias("links"))
+    return visits.drop("session_window")
+
+
+def url_parameter(url: Column, name: str) -> Column:
+    """First value of a query parameter, exactly as written; "" without a value, null without the parameter."""
+    query = F.concat(F.lit("&"), F.regexp_extract(url, r"(?s)^[^?]*\?([^#]*)", 1), F.lit("&"))
+    found = query.rlike(f"&{name}[=&]")
+    return F.when(found, F.regexp_extract(query, f"&{name}(?:=([^&]*))?&", 1))
+
+
+def campaign_clicks(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """Clicks, links and visitors per campaign, named by the tags in the target URLs of all clicks on record."""
+    columns = ["short_id", "ip_address", "long_url"]
+    clicks = accepted_messages(messages, columns).select(*columns).unionByName(history.select("id", *columns).distinct().drop("id"))
+    tags = ["utm_source", "utm_medium", "utm_campaign"]
+    tagged = clicks.select("short_id", "ip_address", *[url_parameter(F.col("long_url"), t).alias(t) for t in tags])
+    return tagged.groupBy(*tags).agg(F.count("*").alias("clicks"), F.countDistinct("short_id").alias("links"),
+                                     F.countDistinct("ip_address").alias("visitors"))

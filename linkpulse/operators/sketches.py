@@ -15,10 +15,12 @@ shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.operators.messages import accepted_messages
+from linkpulse.operators.messages import accepted_messages, accepted_rows
 from linkpulse.operators.windows import window_counts
 
 
@@ -38,23 +40,25 @@ def approx_unique_visitors(messages: DataFrame, lg_k: int = 12) -> DataFrame:
 
 def approx_distinct_referers_per_link(messages: DataFrame, lg_k: int = 12) -> DataFrame:
     """Per link: estimated number of distinct non-null referer strings (``""`` counts)."""
-    clicks = accepted_messages(messages, ["short_id", "referer"])
+    clicks = accepted_rows(messages, ["short_id", "referer"])  # copies do not change a distinct count
     return clicks.groupBy("short_id").agg(_distinct_estimate("referer", lg_k).alias("referers"))
 
 
 def approx_top_referers(messages: DataFrame, report_share: float = 0.0075,
-                        max_reported: int = 1000, max_tracked: int = 100_000) -> DataFrame:
+                        max_tracked: int = 10_000) -> DataFrame:
     """Heavy-hitter referers over all accepted clicks, with estimated click counts.
 
     A referer is reported when its estimated count reaches ``report_share`` of
     all accepted clicks.  With the default sketch size the estimate is within
-    about 0.005% of all clicks, so every referer with at least 1% of the
+    about 0.035% of all clicks, so every referer with at least 1% of the
     clicks is reported and none with less than 0.5%.
     """
+    # No more than 1 / report_share referers can reach that share; twice as many leaves room for the error.
+    max_reported = math.ceil(2 / report_share)
     clicks = accepted_messages(messages, ["referer"])
     sketch = clicks.agg(
         F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(referer, {int(max_reported)}, {int(max_tracked)})").alias("top"))
+        F.expr(f"approx_top_k(referer, {int(max_reported)}, {max(int(max_tracked), max_reported)})").alias("top"))
     items = sketch.select("total", F.explode("top").alias("item"))
     return (items.where(F.col("item.item").isNotNull()
                         & (F.col("item.count") >= F.col("total") * F.lit(report_share)))

@@ -96,7 +96,7 @@ def totals_from_ledger(ledger: DataFrame, merge: str = "overwrite") -> DataFrame
     if merge == "overwrite":
         value = F.max_by(F.col("n"), F.col("seq"))
     else:
-        value = F.sum(F.when(F.col("key").isNotNull(), F.col("n")))
+        value = F.sum(F.when(F.col("key").isNotNull() & F.col("seq").isNotNull(), F.col("n")))
     per_key = (ledger.groupBy("short_id", "dim", "key")
                .agg(value.alias("value"), F.sum("clicks").alias("clicks")))
     entry = F.struct(F.col("key"), F.col("value"))

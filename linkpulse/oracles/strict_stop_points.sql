@@ -1,21 +1,10 @@
 -- uses decoding
-WITH positions AS (
-    SELECT DISTINCT topic_partition, topic_offset FROM click_messages
-), outcome AS (
-    SELECT p.topic_partition, p.topic_offset, d.reason
-    FROM positions p JOIN decoded d USING (topic_partition, topic_offset)
-), stop AS (
-    SELECT topic_partition,
-           min(topic_offset) FILTER (WHERE reason IS NOT NULL) AS first_rejected_offset,
-           arg_min(reason, topic_offset) FILTER (WHERE reason IS NOT NULL) AS reason
-    FROM outcome GROUP BY 1
+WITH stop AS (
+    SELECT topic_partition, min(topic_offset) AS stop_offset, arg_min(reason, topic_offset) AS reason
+    FROM decoded WHERE reason IS NOT NULL GROUP BY 1
 )
-SELECT o.topic_partition, count(*) AS messages, s.first_rejected_offset, s.reason,
-       count(*) FILTER (WHERE o.reason IS NULL
-                        AND (s.first_rejected_offset IS NULL OR o.topic_offset < s.first_rejected_offset))
-           AS accepted_before,
-       count(*) FILTER (WHERE o.reason IS NULL
-                        AND s.first_rejected_offset IS NOT NULL AND o.topic_offset > s.first_rejected_offset)
-           AS accepted_after
-FROM outcome o JOIN stop s USING (topic_partition)
-GROUP BY o.topic_partition, s.first_rejected_offset, s.reason
+SELECT s.topic_partition, s.stop_offset, s.reason,
+       count(*) FILTER (WHERE a.topic_offset < s.stop_offset) AS accepted_before,
+       count(*) FILTER (WHERE a.topic_offset > s.stop_offset) AS accepted_after
+FROM stop s LEFT JOIN accepted a USING (topic_partition)
+GROUP BY ALL

@@ -11,6 +11,7 @@ leaves the same tables.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from linkpulse.functions.time import utc_day
 from linkpulse.functions.ids import click_id_from_position
 from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, DEFAULT_COUNTRY, enrich
 from linkpulse.operators.messages import POSITION, accepted_rows, decode_messages, distinct_positions
-from linkpulse.operators.totals import load_totals, totals_from_cells, totals_to_json
+from linkpulse.operators.totals import invalid_totals_rows, load_totals, totals_from_cells, totals_to_json
 from linkpulse.operators.windows import cells_from_clicks, window_cells, window_histograms
 from linkpulse.schemas import MESSAGE_FIELDS
-from linkpulse.sinks.tables import read_table, replace_upsert, version_path, write_table
+from linkpulse.sinks.tables import read_table, replace_upsert, version_path, write_click_log, write_table
 
 QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "event_ts", "value", "reason"]
 TOTALS_COLUMNS = ["short_id", "count", "countries", "referers"]
@@ -145,6 +146,26 @@ def run_backfill(spark: SparkSession, messages: DataFrame, out_root: str,
     return read_table(spark, totals_path, TOTALS_COLUMNS)
 
 
+def backfill_days(click_log: DataFrame, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """Totals of a range of days from a click log partitioned by ``day``; only those partitions are read."""
+    return totals_from_click_log(click_log.where(F.col("day").between(F.lit(first_day), F.lit(last_day))))
+
+
+def run_weekly_backfills(spark: SparkSession, clicks: DataFrame, out_root: str) -> DataFrame:
+    """Lay out clicks as a log by day, then rebuild the totals of each week (Monday to Sunday) that has clicks.
+
+    Returns one row per week and link.  Repeated clicks count once.
+    """
+    path = f"{out_root}/click_log"
+    write_click_log(clicks.distinct(), path)
+    log = read_table(spark, path)
+    weeks = [r[0] for r in log.select(F.trunc("day", "week")).distinct().collect()]
+    for monday in weeks:
+        totals = backfill_days(log, monday, monday + _dt.timedelta(days=6))
+        write_table(totals, f"{out_root}/weeks/first_day={monday}")
+    return read_table(spark, f"{out_root}/weeks", ["first_day", *TOTALS_COLUMNS])
+
+
 def run_fan_out(spark: SparkSession, messages: DataFrame, out_root: str) -> DataFrame:
     """Enrich once, write the click log, then build the window aggregates from the written rows.
 
@@ -167,26 +188,34 @@ def run_fan_out(spark: SparkSession, messages: DataFrame, out_root: str) -> Data
                          F.coalesce("window_clicks", F.lit(0).cast("long")).alias("window_clicks"))
 
 
+def take_over_totals(totals_text: DataFrame, out_root: str) -> DataFrame:
+    """Typed totals of an existing table; its unreadable rows are written to ``invalid_totals`` below ``out_root``."""
+    path = f"{out_root}/invalid_totals"
+    write_table(invalid_totals_rows(totals_text), path)
+    invalid = read_table(totals_text.sparkSession, path).count()
+    if invalid:
+        warnings.warn(f"{invalid} rows of the totals table could not be read and were not loaded; see {path}", stacklevel=2)
+    return load_totals(totals_text)
+
+
 def run_takeover_merge(spark: SparkSession, messages: DataFrame, totals_text: DataFrame,
                        out_root: str) -> DataFrame:
     """Merge a batch of messages into an existing totals table (count adds, keys overwrite).
 
     The stored JSON maps are parsed once; rows whose text is not a JSON object
-    of integers are left out (``invalid_totals_rows`` lists them).  Writes
+    of integers are set apart in ``invalid_totals``.  Writes
     the merged totals and returns them.
     """
-    merged = totals_from_cells(window_cells(messages), previous=load_totals(totals_text))
+    merged = totals_from_cells(window_cells(messages), previous=take_over_totals(totals_text, out_root))
     path = f"{out_root}/totals"
     write_table(merged, path)
     return read_table(spark, path, TOTALS_COLUMNS)
 
 
-def staging_rows(messages: DataFrame, totals_text: DataFrame) -> DataFrame:
+def staging_rows(messages: DataFrame, totals: DataFrame) -> DataFrame:
     """Absolute merged totals, as JSON text, for every link with a click in ``messages``."""
-    cells = window_cells(messages)
-    merged = totals_from_cells(cells, previous=load_totals(totals_text))
-    touched = cells.select("short_id").distinct()
-    return totals_to_json(merged.join(touched, "short_id", "left_semi"))
+    touched = accepted_rows(messages, ["short_id"]).select("short_id").distinct()
+    return totals_to_json(totals_from_cells(window_cells(messages), previous=totals.join(touched, "short_id", "left_semi")))
 
 
 def run_staged_upsert(spark: SparkSession, messages: DataFrame, totals_text: DataFrame,
@@ -198,7 +227,7 @@ def run_staged_upsert(spark: SparkSession, messages: DataFrame, totals_text: Dat
     Returns the staging rows as written.
     """
     staging_path = f"{out_root}/staging"
-    write_table(staging_rows(messages, totals_text), staging_path)
+    write_table(staging_rows(messages, take_over_totals(totals_text, out_root)), staging_path)
     staged = read_table(spark, staging_path, TOTALS_COLUMNS)
     target_root = f"{out_root}/target"
     write_table(totals_text, version_path(target_root, 0))
@@ -245,7 +274,7 @@ def run_daily_merges(spark: SparkSession, messages: DataFrame, totals_text: Data
     Returns the totals after the last day.
     """
     totals_root = f"{out_root}/totals"
-    write_table(load_totals(totals_text), version_path(totals_root, "base"))
+    write_table(take_over_totals(totals_text, out_root), version_path(totals_root, "base"))
     days = message_days(messages)
     previous = "base"
     history = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,19 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below this folder, so
     it must be on storage every executor can reach (HDFS, S3, a shared mount).
-    The setting is read from the session; when it is missing, a sub-folder of
-    the session's warehouse folder is used.
+    Only a session that runs in a single process may leave it unset; there the
+    warehouse folder serves as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_linkpulse"
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # The warehouse folder is the other location a cluster configures on
-        # shared storage; job outputs then land in a sub-folder of it.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        root = warehouse.rstrip("/") + "/_linkpulse"
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
     return root
 
 

@@ -19,7 +19,7 @@ from linkpulse.functions.time import utc_day
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df`` (Parquet)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -93,17 +93,18 @@ def merge_upsert_sql(target: str, staging: str, key: str = "short_id",
             f"VALUES ({', '.join('s.' + c for c in cols)})")
 
 
-def jdbc_upsert(staging: DataFrame, url: str, target: str, staging_table: str,
-                execute_sql: Callable[[str], None], properties: dict[str, str] | None = None,
-                statement: str | None = None, batch_size: int = 5000) -> None:
+def jdbc_upsert(staging: DataFrame, url: str, staging_table: str,
+                execute_sql: Callable[[str], None], statement: str,
+                properties: dict[str, str] | None = None, batch_size: int = 5000) -> None:
     """Write staging rows over JDBC from the executors, then run one upsert statement.
 
     ``staging`` must hold one row per key (absolute values).  The staging
     table is replaced on every call, so a retried call repeats the same
     upsert.  ``execute_sql`` runs a statement on the target database; it is
-    supplied by the caller (a database client, or a JDBC connection it owns).
+    supplied by the caller (a database client, or a JDBC connection it owns), and
+    ``statement`` is the upsert in that database's dialect, such as ``postgres_upsert_sql``.
     """
     (staging.write.mode("overwrite")
      .option("batchsize", batch_size)
      .jdbc(url, staging_table, properties=properties or {}))
-    execute_sql(statement or merge_upsert_sql(target, staging_table))
+    execute_sql(statement)

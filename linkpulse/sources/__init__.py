@@ -5,7 +5,6 @@ from linkpulse.sources.messages import (
     read_message_archive,
     read_message_stream,
     read_message_text_files,
-    spread_narrow_input,
 )
 from linkpulse.sources.tables import (
     read_click_history,
@@ -19,7 +18,6 @@ __all__ = [
     "read_message_archive",
     "read_message_stream",
     "read_message_text_files",
-    "spread_narrow_input",
     "read_click_history",
     "read_events",
     "read_table",

@@ -19,33 +19,14 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 POSITION_COLUMNS = ["topic_partition", "topic_offset"]
 
 
-def read_message_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_message_archive(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read archived click messages (Parquet) with the declared message schema.
 
-    With ``spread`` (the default), an archive that the scan splits into
-    fewer partitions than the session has task slots is spread over all
-    slots first (see ``spread_narrow_input``).
+    A scan cannot split below a row group.  For an archive of few large row groups, ``partitions``
+    spreads the messages by broker position before they are parsed.
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return spread_narrow_input(messages) if spread else messages
-
-
-def spread_narrow_input(messages: DataFrame) -> DataFrame:
-    """Hash-partition a narrow message scan over every task slot.
-
-    Decoding a payload costs far more than moving it, and a Parquet scan
-    cannot split below a row group, so a small archive written as one or a
-    few row groups would be parsed by one or a few tasks.  When the scan has
-    fewer partitions than ``defaultParallelism`` (so the input is at most
-    slots x ``spark.sql.files.maxPartitionBytes``), the rows are partitioned
-    by their broker position: deterministic on retry, no sort, and copies of
-    a message stay together.  A large archive already has more splits than
-    slots and is returned unchanged, with no shuffle.
-    """
-    slots = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= slots:
-        return messages
-    return messages.repartition(slots, *POSITION_COLUMNS)
+    return messages.repartition(partitions, *POSITION_COLUMNS) if partitions else messages
 
 
 def read_message_stream(spark: SparkSession, path: str,
@@ -61,8 +42,7 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def read_message_text_files(spark: SparkSession, path: str, streaming: bool = False,
-                            ingest_time=None) -> DataFrame:
+def read_message_text_files(spark: SparkSession, path: str, ingest_time=None) -> DataFrame:
     """Read newline-delimited payload text files as messages.
 
     Plain text has no broker position, so the file name stands in for the
@@ -71,8 +51,7 @@ def read_message_text_files(spark: SparkSession, path: str, streaming: bool = Fa
     increasing ``topic_offset``.  It is meant for replaying hand-made samples,
     not for exactly-once ingestion (use the Parquet archive or Kafka for that).
     """
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.text(path)
+    raw = spark.read.text(path)
     ts = ingest_time if ingest_time is not None else F.current_timestamp()
     return raw.select(
         F.lit(-1).cast("int").alias("topic_partition"),

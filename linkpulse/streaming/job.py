@@ -45,6 +45,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,11 +56,10 @@ from linkpulse.operators.totals import (
     compact_ledger,
     ledger_from_cells,
     ledger_from_totals,
-    load_totals,
     totals_from_ledger,
 )
 from linkpulse.operators.windows import cells_from_clicks, window_histograms
-from linkpulse.plans.batch import QUARANTINE_COLUMNS, TOTALS_COLUMNS
+from linkpulse.plans.batch import QUARANTINE_COLUMNS, TOTALS_COLUMNS, take_over_totals
 from linkpulse.schemas import CELL_SCHEMA, MESSAGE_FIELDS, TOTALS_SCHEMA
 from linkpulse.sinks.tables import batch_path, read_table, version_path, write_batch, write_table
 
@@ -123,9 +123,15 @@ class ClickStreamJob:
 
     # ----------------------------------------------------------------- setup
     def prepare(self) -> None:
-        """Write the initial totals (parsed from the existing table, or empty) and state."""
+        """Write the initial totals (parsed from the existing table, or empty) and state, once.
+
+        A job that starts again below the same folder goes on from what it wrote the first time: the
+        existing table may have been updated from this job's own totals since.
+        """
+        if self.is_prepared():
+            return
         if self.totals_text is not None:
-            base = load_totals(self.totals_text)
+            base = take_over_totals(self.totals_text, self.root)
         else:
             base = self.spark.createDataFrame([], TOTALS_SCHEMA)
         write_table(base, version_path(self.totals_root, BASE_VERSION))
@@ -133,6 +139,14 @@ class ClickStreamJob:
         write_table(compact_ledger(ledger_from_totals(base)), version_path(self.state_root, BASE_VERSION))
         write_table(self.spark.createDataFrame([], CELL_SCHEMA), version_path(self.open_cells_root, BASE_VERSION))
 
+    def is_prepared(self) -> bool:
+        """Whether the initial state is complete; its last table is the open cells."""
+        try:
+            self.spark.read.parquet(version_path(self.open_cells_root, BASE_VERSION))
+        except AnalysisException:
+            return False
+        return True
+
     def plan(self, messages: DataFrame) -> DataFrame:
         """The streaming part of the plan: position deduplication (and the processing stamp)."""
         deduped = messages.dropDuplicates(POSITION)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-VIEWS = ("click_messages", "click_history", "totals_snapshot", "events")
+VIEWS = ("click_messages", "click_history", "totals_snapshot", "message_ingest", "events")
 
 
 def _norm(v):

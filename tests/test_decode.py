@@ -8,7 +8,7 @@ import pytest
 import model
 from linkpulse.operators.messages import accepted_messages, decode_messages, rejected_messages
 from linkpulse.schemas import MESSAGE_SCHEMA
-from linkpulse.sources import read_message_archive, spread_narrow_input
+from linkpulse.sources import read_message_archive
 
 TS = dt.datetime(2026, 3, 2, 12, 0, 0)
 
@@ -106,18 +106,8 @@ def test_decode_matches_model_on_odd_table(spark, data_dir):
     assert got == want
 
 
-def test_narrow_archive_is_spread_over_all_slots(spark, data_dir):
+def test_archive_is_spread_only_on_request(spark, data_dir):
     path = f"{data_dir}/odd/click_messages.parquet"
-    plain = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    spread = read_message_archive(spark, path)
-    slots = spark.sparkContext.defaultParallelism
-    assert plain.rdd.getNumPartitions() < slots
-    assert spread.rdd.getNumPartitions() == slots
+    plain, spread = read_message_archive(spark, path), read_message_archive(spark, path, partitions=5)
+    assert spread.rdd.getNumPartitions() == 5
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
-
-
-def test_wide_input_is_left_alone(spark):
-    slots = spark.sparkContext.defaultParallelism
-    rows = [(0, i, TS, None, '{"short_id":"a"}') for i in range(4 * slots)]
-    wide = spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(2 * slots)
-    assert spread_narrow_input(wide) is wide

@@ -1,7 +1,9 @@
 """Batch jobs: rerun identity, fan-out agreement, takeover merge vs. replay model, daily runs, staging."""
 
+import datetime as dt
 import json
 import uuid
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,8 @@ from linkpulse import jobs
 from linkpulse.functions.ids import CLICK_ID_NAMESPACE
 from linkpulse.operators.totals import totals_to_json
 from linkpulse.plans import batch
+from linkpulse.schemas import MESSAGE_SCHEMA
+from linkpulse.session import checkpoint_root
 from linkpulse.sinks.tables import read_table, version_path
 
 
@@ -110,9 +114,43 @@ def test_stop_points_agree_with_the_strict_policy(spark, odd):
     # cleanly under the strict policy, and yields exactly accepted_before clicks.
     messages = jobs.messages(spark, odd)
     stops = jobs.strict_stop_points(spark, odd).collect()
-    assert stops and all(r.accepted_before + r.accepted_after <= r.messages for r in stops)
+    assert stops
     for r in stops:
-        part = messages.where(F.col("topic_partition") == r.topic_partition)
-        if r.first_rejected_offset is not None:
-            part = part.where(F.col("topic_offset") < r.first_rejected_offset)
+        part = messages.where((F.col("topic_partition") == r.topic_partition) & (F.col("topic_offset") < r.stop_offset))
         assert batch.strict_accepted(part).count() == r.accepted_before
+
+
+def test_rerun_of_an_ingest_leaves_no_old_days(spark, scratch):
+    # Made-up messages on two days; the second run holds only the second day.
+    rows = [(0, k, dt.datetime(2026, 3, 2 + k, 12), None, '{"short_id":"a"}') for k in range(2)]
+    for part in (rows, rows[1:]):
+        paths = batch.ingest_clicks(spark, spark.createDataFrame(part, MESSAGE_SCHEMA), scratch)
+    assert batch.read_click_log(spark, paths["click_log"]).count() == 1
+
+
+def test_unreadable_totals_are_reported_and_not_loaded(spark, scratch):
+    stored = spark.createDataFrame([("a", 5, "{}", '{"x":1}'), ("b", 500, "{}", "not json")],
+                                   "short_id string, count bigint, countries string, referers string")
+    with pytest.warns(UserWarning, match="1 rows"):
+        loaded = batch.take_over_totals(stored, scratch)
+    assert [r.short_id for r in loaded.collect()] == ["a"]
+    assert [r.short_id for r in read_table(spark, f"{scratch}/invalid_totals").collect()] == ["b"]
+
+
+def test_weekly_backfills_add_up_to_the_history(spark, odd):
+    weeks = jobs.click_log_day_backfill(spark, odd).collect()
+    assert all(r.first_day.weekday() == 0 for r in weeks)
+    counts, maps = {}, {}
+    for r in sorted(weeks, key=lambda r: r.first_day):
+        counts[r.short_id] = counts.get(r.short_id, 0) + r["count"]
+        maps.setdefault(r.short_id, {}).update(r.referers)
+    whole = jobs.totals_from_click_history(spark, odd).collect()
+    assert counts == {r.short_id: r["count"] for r in whole}
+    assert maps == {r.short_id: dict(r.referers) for r in whole}
+
+
+def test_a_cluster_needs_a_shared_folder():
+    unset = SimpleNamespace(conf=SimpleNamespace(get=lambda *a: None),
+                            sparkContext=SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(unset)

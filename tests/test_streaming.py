@@ -1,5 +1,6 @@
 """The streaming click job: restarts, replayed batches and split windows give the batch results."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -121,3 +122,20 @@ def test_totals_do_not_depend_on_when_windows_close(spark, data_dir, tmp_path, c
     state = job.spark.read.parquet(job.state_root)
     open_cells = job.spark.read.parquet(job.open_cells_root)
     assert state.count() > 0 and open_cells.count() > 0
+
+
+def test_restart_goes_on_from_its_own_totals(spark, tmp_path):
+    # Made-up clicks.  Between the runs the stored table is updated from the job's own totals.
+    source = str(tmp_path / "source")
+    stored = lambda n: spark.createDataFrame([("a", n, "{}", "{}")], "short_id string, count bigint, countries string, referers string")
+
+    def run(first, last, count):
+        rows = [(0, k, dt.datetime(2026, 3, 2, 12, 0, 30 - k), None, '{"short_id":"a"}') for k in range(first, last)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        job = ClickStreamJob(spark, str(tmp_path / "out"), totals_text=stored(count))
+        job.start(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"),
+                  trigger={"availableNow": True}).awaitTermination()
+        return [r["count"] for r in job.latest_totals().collect()]
+
+    assert run(0, 2, 10) == [12]
+    assert run(2, 3, 12) == [13]

@@ -98,6 +98,12 @@ def test_totals_match_replay_model(spark, rows):
                 assert sum(cmap.values()) == count and sum(rmap.values()) == count
 
 
+def test_added_referers_leave_out_blanked_windows(spark):
+    # Made-up clicks: the second window holds a null referer, so its map is empty.
+    got = totals_from_cells(cells(spark, [("a", 0, "IN", "x"), ("a", 20_000, "IN", "x"), ("a", 20_001, "IN", None)]), merge="add")
+    assert [(r["count"], r.referers) for r in got.collect()] == [(3, {"x": 1})]
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=click_rows, cut=st.integers(min_value=0, max_value=6).map(lambda k: k * 10_000))
 def test_merging_in_two_steps_equals_merging_all(spark, rows, cut):

@@ -27,12 +27,11 @@ from linkpulse.llm.storage import stored
 #: Shingles are counted in this many bins; the count of its bin says how frequent a shingle is.
 BINS_BITS = 20
 BIN_ROWS = 64
-#: Orders in which leaders are chosen in a round; a document meets about this many leaders of its group.
-LEADERS = 4
-#: Rounds of comparisons with leaders before the remaining pairs are compared.
-ROUNDS = 3
+#: For each round of comparisons with leaders, in how many orders these are chosen.  A few leaders settle most
+#: groups with few pairs; after that nearly every shingle has a leader of its own.
+LEADERS = (1, 64, 4096)
 #: Bits of the parity summary of a set.
-PARITY_BITS = 1024
+PARITY_BITS = 256
 #: Rows of one shingle that a task takes at once.
 MOST_ROWS = 50_000
 
@@ -59,7 +58,7 @@ def parity(members: np.ndarray) -> np.ndarray:
 
     Every bit in which two summaries differ stands for at least one member that the sets do not share.
     """
-    odd = np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=PARITY_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -94,7 +93,7 @@ def bin_counts(scanned: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``(doc_id, n, prefix, salts)``; ``prefix`` lists rare members with the number of salts of each."""
+    """``(doc_id, n, parity, prefix, salts)``; ``prefix`` lists rare members with the number of salts of each."""
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
     usual = 2 * int(counts.mean()) + 1
 
@@ -107,11 +106,11 @@ def prefixes(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
                     often = frequency.value[bins(members)]
                     first = np.lexsort((members, often))[:len(members) - (percent * len(members) + 99) // 100 + 1]
                     salts = 1 + np.maximum(often[first] - usual, 0) // MOST_ROWS
-                    rows.append((doc_id, len(members), members[first].view(np.int64), salts))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "prefix", "salts"])
+                    rows.append((doc_id, len(members), parity(members), members[first].view(np.int64), salts))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "parity", "prefix", "salts"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, n long, prefix array<long>, salts array<long>")
+        scan, "doc_id long, n long, parity array<long>, prefix array<long>, salts array<long>")
 
 
 def may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -131,23 +130,21 @@ def few_apart(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, members, parity)`` of the documents in ``ids``."""
+def similar_pairs(pairs: DataFrame, summaries: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; sets are built for promising pairs only."""
+    one, two = (summaries.select(F.col("doc_id").alias(side), F.struct("n", "parity").alias(f"of_{side}")) for side in ("a", "b"))
+    pairs = stored(pairs.join(one, "a").join(two, "b").where(few_apart("of_a", "of_b", percent)).select("a", "b"), "near-duplicate-pairs")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
 
-    @F.pandas_udf("members array<long>, parity array<long>")
-    def members(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(text, size) for text in texts]
-        return pd.DataFrame({"members": [s.view(np.int64) for s in sets], "parity": [parity(s) for s in sets]})
+    @F.pandas_udf("array<long>")
+    def members(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(text, size).view(np.int64) for text in texts])
 
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", members("text").alias("s")).select("doc_id", "s.*")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("of_b"))
+    sets = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", members("text").alias("members"))
+    sets = stored(sets, "near-duplicate-sets")
+    one, two = (sets.select(F.col("doc_id").alias(side), F.col("members").alias(f"of_{side}")) for side in ("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(
+    return pairs.join(one, "a").join(two, "b").where(
         (100 + percent) * common >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
@@ -165,44 +162,46 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     content = ["n_shingles", "content_1", "content_2"]
     classes = stored(documents.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("leader")), "near-duplicate-classes")
 
-    first = prefixes(docs, bin_counts(scanned), shingle, percent).join(
-        classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
+    first = stored(prefixes(docs, bin_counts(scanned), shingle, percent).join(
+        classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"), "near-duplicate-prefixes")
+    summaries = first.select("doc_id", "n", "parity")
     members = first.select("doc_id", "n", F.posexplode(F.arrays_zip("prefix", "salts")).alias("at", "m")).select(
-        F.col("m.prefix").alias("member"), F.col("m.salts").alias("salts"), F.struct("doc_id", "n", "at").alias("d"),
-        F.col("doc_id").alias("component"))
+        F.col("m.prefix").alias("member"), F.col("m.salts").alias("salts"), "doc_id", "n", "at", F.col("doc_id").alias("component"))
+    row_names = ["doc_id", "n", "at"]
+    row = F.struct(*row_names)
 
     def pair(a: str, b: str) -> list[Column]:
         return [F.least(f"{a}.doc_id", f"{b}.doc_id").alias("a"), F.greatest(f"{a}.doc_id", f"{b}.doc_id").alias("b")]
 
-    sets = links = met = groups = None
-    for turn in range(ROUNDS):
-        # The same few leaders serve most members of a group, so that a pair meets once and not once per member.
-        order = W.partitionBy("member", F.pmod(F.xxhash64("d.doc_id"), "salts")).orderBy(
-            F.xxhash64("d.doc_id", F.pmod("member", F.lit(LEADERS)), F.lit(turn)), "d.doc_id")
-        led = members.withColumns({"leader": F.first(F.struct("d", "component")).over(order.rowsBetween(W.unboundedPreceding, W.currentRow)),
-                                   "next": F.lead("component").over(order)})
-        if turn == 0:
-            led = led.where("salts > 1 or next is not null or leader.component <> component")
-        led = stored(led.drop("next"), "near-duplicate-members")
-        sets = sets or stored(shingle_sets(docs, stored(led.select("d.doc_id").distinct(), "near-duplicate-ids"), shingle), "near-duplicate-sets")
-        pairs = led.where("leader.component <> component").select("d", F.col("leader.d").alias("l")).where(
+    links = met = None
+    for leaders in LEADERS:
+        turn = F.xxhash64("doc_id", F.pmod("member", F.lit(leaders))) if leaders > 1 else F.col("doc_id")
+        order = W.partitionBy("member", F.pmod("doc_id", "salts")).orderBy(turn, "doc_id")
+        led = members.withColumns({"leader": F.first(F.struct(*row_names, "component")).over(order.rowsBetween(W.unboundedPreceding, W.currentRow)),
+                                   "next": F.lead("doc_id").over(order)})
+        led = led.where("salts > 1 or next is not null or leader.doc_id <> doc_id").drop("next")
+        led = stored(led, "near-duplicate-members")
+        pairs = led.where("leader.component <> component").select(row.alias("d"), F.col("leader").alias("l")).where(
             may_be_similar("l", "d", percent)).select(*pair("l", "d")).distinct()
         pairs = stored(pairs.join(met, ["a", "b"], "left_anti") if met else pairs, "near-duplicate-pairs")
-        found = stored(similar_pairs(pairs, sets, percent), "near-duplicate-links")
+        found = stored(similar_pairs(pairs, summaries, docs, shingle, percent), "near-duplicate-links")
         met, links = (met.union(pairs), links.union(found)) if met else (pairs, found)
         groups = connected_components(links)
-        members = led.select("member", "salts", "d", F.col("d.doc_id").alias("id")).join(groups, "id", "left").select(
-            "member", "salts", "d", F.coalesce("component", "id").alias("component"))
+        members = led.drop("component", "leader").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "member", "salts", *row_names, F.coalesce("component", "doc_id").alias("component"))
         members = stored(members, "near-duplicate-members")
-        undecided = members.groupBy("member").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        members = stored(members.join(undecided.select("member"), "member", "left_semi"), "near-duplicate-members")
+        # Where only two documents share a member, one was the other's leader, and the pair is settled.
+        undecided = members.groupBy("member").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("rows"), F.max("salts").alias("salts"))
+        undecided = undecided.where("lo < hi and (rows > 2 or salts > 1)").select("member")
+        members = stored(members.join(undecided, "member", "left_semi"), "near-duplicate-members")
 
-    members = members.select("member", "component", "d.*").join(sets.select("doc_id", "parity"), "doc_id")
-    members = stored(members.select("member", "component", F.struct("doc_id", "n", "at", "parity").alias("d")), "near-duplicate-members")
+    members = members.join(summaries.select("doc_id", "parity"), "doc_id").select("member", "component", F.struct(*row_names, "parity").alias("d"))
     one, two = (members.select("member", F.col("d").alias(d), F.col("component").alias(c)) for d, c in (("one", "c1"), ("two", "c2")))
-    missed = one.join(two, "member").where("c1 < c2").where(may_be_similar("one", "two", percent) & few_apart("one", "two", percent)).select(*pair("one", "two")).distinct()
+    missed = one.join(two, "member").where("c1 < c2").where(
+        may_be_similar("one", "two", percent) & few_apart("one", "two", percent)).select(*pair("one", "two")).distinct()
     missed = stored(missed.join(met, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-    more = similar_pairs(missed, sets, percent)
+    more = similar_pairs(missed, summaries, docs, shingle, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("id", "leader")
 
     named = stored(classes.join(groups, "leader", "left").select(*content, F.coalesce("component", "leader").alias("component_id")), "near-duplicate-classes")

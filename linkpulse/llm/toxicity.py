@@ -53,7 +53,8 @@ def word_counts(texts: DataFrame, most_words: int = 300_000) -> DataFrame:
                 if len(seen) > most_words:
                     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
     counted = texts.select("text").where("text is not null").mapInPandas(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -69,15 +70,16 @@ def sequence_counts(words: DataFrame, orders: range, distinct_words: bool) -> Da
                 for order in orders:
                     for seq in sequences(word, order):
                         seen[seq] += 1 if distinct_words else n
-            yield pd.DataFrame({"seq": list(seen), "n": list(seen.values())})
+            if seen:
+                yield pd.DataFrame({"seq": list(seen), "n": list(seen.values())})
 
     return words.mapInPandas(count, "seq string, n long").groupBy("seq").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> dict[str, int]:
     """The ``most`` largest counts: the part of a count table that the model keeps."""
-    rows = counts.orderBy(F.desc("n"), "seq").limit(most).toPandas()
-    return dict(zip(rows["seq"], rows["n"]))
+    rows = counts.orderBy(F.desc("n"), "seq").limit(most).toArrow()
+    return dict(zip(rows["seq"].to_pylist(), rows["n"].to_pylist()))
 
 
 class Smoothed:

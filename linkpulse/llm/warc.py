@@ -129,7 +129,8 @@ def read_archives(files: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
                         if size > range_bytes:
                             yield pd.DataFrame(held, columns=names)
                             held, size = [], 0
-                    yield pd.DataFrame(held, columns=names)
+                    if held:
+                        yield pd.DataFrame(held, columns=names)
 
     names = [field.split()[0] for field in RECORD.split(", ")]
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start")

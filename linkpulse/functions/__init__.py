@@ -1,6 +1,6 @@
 """Column expressions: decoding, click ids, UTC time buckets, JSON count maps, referer hosts."""
 
-from linkpulse.functions.decode import REASONS, creator_as_int, decode_struct, parse_payload
+from linkpulse.functions.decode import REASONS, creator_as_int, parse_payload
 from linkpulse.functions.ids import CLICK_ID_NAMESPACE, click_id_from_position
 from linkpulse.functions.json_maps import (
     empty_count_map,
@@ -14,7 +14,6 @@ from linkpulse.functions.time import WINDOW_SECONDS, hour_start, utc_day, window
 __all__ = [
     "REASONS",
     "creator_as_int",
-    "decode_struct",
     "parse_payload",
     "CLICK_ID_NAMESPACE",
     "click_id_from_position",

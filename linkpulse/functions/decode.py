@@ -60,6 +60,17 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value, _RAW_SCHEMA, _JSON_OPTIONS)
 
 
+def number_text(value: Column, name: str, parsed: Column) -> Column:
+    """``parsed`` (the field ``name`` as text), spelled as in the payload when it is a JSON number.
+
+    The parser renders numbers with a fraction or exponent anew: ``1.50`` as ``1.5``, ``1e3`` as ``1000.0``.
+    """
+    after_name = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*|")'), F.lit(1))
+    spelled = F.try_element_at(after_name, F.lit(-1))
+    rendered = parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(rendered & (spelled.try_cast("double") == parsed.try_cast("double")), spelled).otherwise(parsed)
+
+
 def creator_parts(text: Column) -> tuple[Column, Column]:
     """The two readings of a textual ``short_created_by``, each one regex per row.
 
@@ -118,21 +129,7 @@ def decode_reason(value: Column, parsed: Column, names: Column, creator: Column
             .when(bad_type, F.lit(REASONS[3])))
 
 
-def decoded_fields(parsed: Column, creator: Column | None = None) -> list[Column]:
-    """The eight typed message fields from ``parse_payload`` output, in message order."""
-    if creator is None:
-        creator = creator_as_int(parsed.getField("short_created_by"))
-    return [(creator if name == "short_created_by" else parsed.getField(name)).alias(name)
-            for name in MESSAGE_FIELDS]
-
-
-def decode_struct(value: Column) -> Column:
-    """Decode one payload column into ``struct(reason, <eight typed fields>)``.
-
-    ``reason`` is null for an accepted message; field values of rejected
-    messages are whatever could be read and must not be used.
-    """
-    parsed = parse_payload(value)
-    creator = creator_as_int(parsed.getField("short_created_by"))
-    reason = decode_reason(value, parsed, F.json_object_keys(value), creator)
-    return F.struct(reason.alias("reason"), *decoded_fields(parsed, creator))
+def decoded_fields(parsed: Column, short_id: Column, creator: Column) -> list[Column]:
+    """The eight typed message fields in message order: two as given, the others from ``parse_payload`` output."""
+    own = {"short_id": short_id, "short_created_by": creator}
+    return [own.get(name, parsed.getField(name)).alias(name) for name in MESSAGE_FIELDS]

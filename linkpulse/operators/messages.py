@@ -19,6 +19,7 @@ from linkpulse.functions.decode import (
     creator_parts,
     decode_reason,
     decoded_fields,
+    number_text,
     parse_payload,
 )
 from linkpulse.schemas import MESSAGE_FIELDS
@@ -46,11 +47,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(parse_payload(value).alias("_parsed"),
                                   F.json_object_keys(value).alias("_names")))),
     )
-    plain, number = creator_parts(F.col("_parsed").getField("short_created_by"))
-    staged = staged.select("*", F.inline(F.array(F.struct(plain.alias("_plain"), number.alias("_number")))))
+    short_id, creator_text = (number_text(value, name, F.col("_parsed").getField(name)) for name in ("short_id", "short_created_by"))
+    plain, number = creator_parts(creator_text)
+    staged = staged.select("*", F.inline(F.array(F.struct(
+        short_id.alias("_short_id"), plain.alias("_plain"), number.alias("_number")))))
     parsed, creator = F.col("_parsed"), creator_from_parts(F.col("_plain"), F.col("_number"))
     reason = decode_reason(value, parsed, F.col("_names"), creator)
-    fields = decoded_fields(parsed, creator)
+    fields = decoded_fields(parsed, F.col("_short_id"), creator)
     return staged.select(*messages.columns, reason.alias("reason"), *fields)
 
 

@@ -32,10 +32,11 @@ def late_message_report(messages: DataFrame, tolerance_ms: int = 5_000,
     of its partition is the maximum of (a) the maxima of all earlier offset
     blocks and (b) the running maximum inside its own block.
     """
-    rows = messages.select(*POSITION, "event_ts",
-                           F.floor(F.col("topic_offset") / F.lit(block)).alias("block"))
-    rows = distinct_positions(rows, ["topic_partition", "block"])
-    block_max = rows.groupBy("topic_partition", "block").agg(F.max("event_ts").alias("block_max"))
+    stored = messages.select(*POSITION, "event_ts",
+                             F.floor(F.col("topic_offset") / F.lit(block)).alias("block"))
+    rows = distinct_positions(stored, ["topic_partition", "block"])
+    # Copies of a message do not change a maximum, so this needs no deduplication.
+    block_max = stored.groupBy("topic_partition", "block").agg(F.max("event_ts").alias("block_max"))
     earlier_blocks = Window.partitionBy("topic_partition").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = block_max.select("topic_partition", "block",

@@ -109,7 +109,8 @@ def ingest_clicks(spark: SparkSession, messages: DataFrame, out_root: str,
     """
     path = f"{out_root}/messages"
     rows = ingested_rows(messages, keep_forwarded_for).withColumn("day", utc_day(F.col("event_ts")))
-    write_table(rows, path, ["kind", "day"])
+    # Rows of a day meet in few tasks, so a day is few files; the planner splits days that are large.
+    write_table(rows.hint("rebalance", F.col("kind"), F.col("day")), path, ["kind", "day"])
     return {"click_log": path, "quarantine": path}
 
 

@@ -57,6 +57,7 @@ from linkpulse.operators.totals import (
     ledger_from_cells,
     ledger_from_totals,
     totals_from_ledger,
+    totals_to_json,
 )
 from linkpulse.operators.windows import cells_from_clicks, window_histograms
 from linkpulse.plans.batch import QUARANTINE_COLUMNS, TOTALS_COLUMNS, take_over_totals
@@ -81,12 +82,21 @@ class ClickStreamJob:
     the newest window a window stays open to late fragments before it is
     folded into the state; later fragments are still counted exactly, at the
     price of rebuilding their links from history.
+
+    ``write_clicks(clicks, batch_id)`` and ``write_totals(totals, batch_id)`` bring
+    a batch to other stores: its click-log rows, and one row per link it touched, with the link's
+    new totals and maps as JSON text (see ``sinks.jdbc_upsert``).  A batch that is replayed calls them
+    again with the same rows, so they must replace rows by key.
+    With ``stop_at_rejected`` a message that fails decoding stops the job before its batch is written.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, totals_text: DataFrame | None = None,
                  click_time: str = "event",
                  on_stage: Callable[[str, int], None] | None = None,
-                 close_after_seconds: int = CLOSE_AFTER_SECONDS) -> None:
+                 close_after_seconds: int = CLOSE_AFTER_SECONDS,
+                 write_clicks: Callable[[DataFrame, int], None] | None = None,
+                 write_totals: Callable[[DataFrame, int], None] | None = None,
+                 stop_at_rejected: bool = False) -> None:
         if click_time not in CLICK_TIMES:
             raise ValueError(f"click_time must be one of {CLICK_TIMES}")
         self.spark = spark
@@ -95,6 +105,9 @@ class ClickStreamJob:
         self.click_time = click_time
         self.on_stage = on_stage or (lambda stage, batch_id: None)
         self.close_after_seconds = int(close_after_seconds)
+        self.write_clicks = write_clicks
+        self.write_totals = write_totals
+        self.stop_at_rejected = stop_at_rejected
 
     # ------------------------------------------------------------ locations
     @property
@@ -172,6 +185,8 @@ class ClickStreamJob:
         decoded = decode_messages(batch).persist()
         try:
             rejected = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+            if self.stop_at_rejected and (bad := rejected.orderBy(*POSITION).first()):
+                raise ValueError(f"rejected click message at {bad.topic_partition}:{bad.topic_offset} ({bad.reason})")
             write_batch(rejected, self.quarantine_root, batch_id)
             self.on_stage("quarantine", batch_id)
 
@@ -186,12 +201,17 @@ class ClickStreamJob:
 
         # The window stage reads the rows just logged: one enrichment feeds both outputs.
         logged = read_table(self.spark, batch_path(self.click_log_root, batch_id))
+        if self.write_clicks:
+            self.write_clicks(logged.select(*CLICK_LOG_COLUMNS), batch_id)
         cells = cells_from_clicks(logged.select("short_id", "timestamp", "country", "referer"),
                                   time_col="timestamp")
         write_batch(cells, self.cells_root, batch_id)
         self.on_stage("cells", batch_id)
 
         self._write_totals(batch_id)
+        if self.write_totals:
+            touched = logged.select("short_id").distinct()
+            self.write_totals(totals_to_json(self.totals(batch_id).join(touched, "short_id", "left_semi")), batch_id)
         self.on_stage("totals", batch_id)
 
     def _cells_upto(self, batch_id: int) -> DataFrame:

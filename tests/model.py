@@ -21,11 +21,15 @@ class _Obj(list):
     """A JSON object kept as its list of (name, value) pairs, repeats included."""
 
 
+class _Number(str):
+    """A JSON number with a fraction or exponent, as it is spelled."""
+
+
 def _reject_constant(name):
     raise ValueError(f"non-numeric constant {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant)
+_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant, parse_float=_Number)
 
 
 def _as_text(v):
@@ -45,7 +49,7 @@ def _plain(v):
         return {k: _plain(x) for k, x in v}
     if isinstance(v, list):
         return [_plain(x) for x in v]
-    return v
+    return float(v) if isinstance(v, _Number) else v
 
 
 def _creator(v):

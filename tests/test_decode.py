@@ -44,6 +44,10 @@ CASES = [
     ('{"short_id":"a","short_created_by":"1e400"}', "bad_type", None, None),
     ('{"short_id":"a","short_created_by":"12345678901234567890123456789012345678901"}', "bad_type", None, None),
     ('{"short_id":12}', None, "12", None),
+    ('{"short_id":1.50}', None, "1.50", None),
+    ('{"short_id" : 1e3}', None, "1e3", None),
+    ('{"short_id":"1.5","long_url":"\\"short_id\\":1.50"}', None, "1.5", None),
+    ('{"short_id":"a","short_created_by":2147483647.99999999999999999}', None, "a", 2147483647),
     ('{"short_id":{"x":1}}', None, '{"x":1}', None),
     ('{"short_id":"a","short_id":"b"}', None, "b", None),
     ('{"short_id":"a","short_id":null}', "null_key", None, None),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkpulse import jobs
 from linkpulse.operators.windows import window_aggregates, window_aggregates_json
 from linkpulse.schemas import MESSAGE_SCHEMA
-from linkpulse.streaming import ClickStreamJob, start_event_time_windows
+from linkpulse.streaming import ClickStreamJob, run, start_event_time_windows
 
 
 class InjectedFailure(RuntimeError):
@@ -139,3 +139,44 @@ def test_restart_goes_on_from_its_own_totals(spark, tmp_path):
 
     assert run(0, 2, 10) == [12]
     assert run(2, 3, 12) == [13]
+
+
+def test_other_stores_get_the_clicks_and_totals_of_each_batch(spark, tmp_path):
+    # Made-up clicks.  The first write of totals fails once, so its batch is replayed.
+    source, clicks, totals = str(tmp_path / "source"), {}, {}
+    seen = []
+
+    def upsert(rows, batch_id):
+        seen.append(batch_id)
+        totals.update({r.short_id: r["count"] for r in rows.collect()})
+        if len(seen) == 1:
+            raise InjectedFailure("the store went away after its write")
+
+    job = ClickStreamJob(spark, str(tmp_path / "out"), write_totals=upsert,
+                         write_clicks=lambda rows, batch_id: clicks.update({r.id: r.short_id for r in rows.collect()}))
+    for first, links in ((0, "aab"), (3, "a")):
+        rows = [(0, first + k, dt.datetime(2026, 3, 2), None, f'{{"short_id":"{link}"}}') for k, link in enumerate(links)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        for _ in range(2):
+            try:
+                job.start(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"),
+                          trigger={"availableNow": True}).awaitTermination()
+            except Exception as error:
+                assert "InjectedFailure" in str(error)
+    assert seen == [0, 0, 1]
+    assert sorted(clicks.values()) == ["a", "a", "a", "b"] and totals == {"a": 3, "b": 1}
+
+
+def test_launched_job_can_stop_at_a_rejected_message(spark, tmp_path):
+    source = str(tmp_path / "source")
+    rows = [(0, k, dt.datetime(2026, 3, 2), None, value) for k, value in enumerate(['{"short_id":"a"}', "{}"])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
+
+    def launch(name, *options):
+        out = str(tmp_path / name)
+        run.main(["--files", source, "--output", out, "--checkpoint", f"{out}-checkpoint", "--once", *options])
+        return ClickStreamJob(spark, out)
+
+    assert launch("lenient").click_log().count() == 1
+    with pytest.raises(Exception, match=r"rejected click message at 0:1 \(null_key\)"):
+        launch("strict", "--stop-at-rejected")

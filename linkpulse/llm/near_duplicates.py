@@ -14,6 +14,7 @@ few leaders only; then only pairs that still lie in different groups are compare
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -131,21 +132,26 @@ def few_apart(a: str, b: str, percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, summaries: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; sets are built for promising pairs only."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
+
+    Texts travel instead of sets: they are shorter, and only those of promising pairs are read.
+    """
     one, two = (summaries.select(F.col("doc_id").alias(side), F.struct("n", "parity").alias(f"of_{side}")) for side in ("a", "b"))
     pairs = stored(pairs.join(one, "a").join(two, "b").where(few_apart("of_a", "of_b", percent)).select("a", "b"), "near-duplicate-pairs")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
 
-    @F.pandas_udf("array<long>")
-    def members(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, size).view(np.int64) for text in texts])
-
-    sets = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", members("text").alias("members"))
-    sets = stored(sets, "near-duplicate-sets")
-    one, two = (sets.select(F.col("doc_id").alias(side), F.col("members").alias(f"of_{side}")) for side in ("a", "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(two, "b").where(
-        (100 + percent) * common >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    @F.pandas_udf("boolean")
+    def similar(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
+        members = lru_cache(maxsize=8)(lambda text: shingles(text, size))  # a leader's pairs follow each other
+        verdicts = []
+        for a, b in zip(map(members, texts_a), map(members, texts_b)):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            verdicts.append((100 + percent) * common >= percent * (len(a) + len(b)))
+        return pd.Series(verdicts, dtype=bool)
+
+    texts = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "near-duplicate-texts")
+    one, two = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"of_{side}")) for side in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

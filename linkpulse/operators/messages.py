@@ -57,6 +57,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return staged.select(*messages.columns, reason.alias("reason"), *fields)
 
 
+def at_ingest_time(messages: DataFrame, ingest: DataFrame) -> DataFrame:
+    """The messages that a live job processed, with the time at which it did (``ingest_ts``) as ``event_ts``.
+
+    Repeated rows of ``ingest`` count once; a message without a row there was never processed and is left out.
+    """
+    times = ingest.select(*POSITION, "ingest_ts").distinct()
+    return messages.join(times, POSITION).withColumn("event_ts", F.col("ingest_ts")).select(*messages.columns)
+
+
 def distinct_positions(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """One row per broker position.
 

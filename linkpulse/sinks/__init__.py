@@ -6,6 +6,7 @@ from linkpulse.sinks.tables import (
     merge_upsert_sql,
     postgres_upsert_sql,
     read_table,
+    read_upserted,
     replace_upsert,
     version_path,
     write_batch,
@@ -19,6 +20,7 @@ __all__ = [
     "merge_upsert_sql",
     "postgres_upsert_sql",
     "read_table",
+    "read_upserted",
     "replace_upsert",
     "version_path",
     "write_batch",

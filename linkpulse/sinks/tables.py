@@ -66,6 +66,16 @@ def replace_upsert(staging: DataFrame, current: DataFrame | None, key: str = "sh
     return kept.unionByName(staging)
 
 
+def read_upserted(base: DataFrame, root: str, key: str = "short_id") -> DataFrame:
+    """``base`` with each row replaced by the newest one of its key that ``write_batch`` wrote below ``root``.
+
+    A table kept this way costs each batch only its own rows; readers pay for the merge.
+    """
+    staged = base.sparkSession.read.parquet(root)
+    newest = staged.groupBy(key).agg(F.max_by(F.struct(*base.columns), "batch_id").alias("row")).select("row.*")
+    return replace_upsert(newest, base, key)
+
+
 def postgres_upsert_sql(target: str, staging: str, key: str = "short_id",
                         columns: Sequence[str] = ("count", "countries", "referers"),
                         json_columns: Sequence[str] = ("countries", "referers")) -> str:

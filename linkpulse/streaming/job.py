@@ -311,6 +311,17 @@ class ClickStreamJob:
         row = versions.where(F.col("v") != BASE_VERSION).agg(F.max(F.col("v").cast("int")).alias("m")).first()
         return None if row is None or row.m is None else int(row.m)
 
+    def state_size(self) -> DataFrame:
+        """Per link, the map keys in the folded state and the cells of windows that are still open."""
+        latest = self.latest_batch_id()
+        version = BASE_VERSION if latest is None else latest
+        folded = read_table(self.spark, version_path(self.state_root, version)).select(
+            "short_id", F.col("dim").isNotNull().cast("int").alias("folded"), F.lit(0).alias("open"))
+        cells = read_table(self.spark, version_path(self.open_cells_root, version)).select(
+            "short_id", F.lit(0).alias("folded"), F.lit(1).alias("open"))
+        return folded.unionByName(cells).groupBy("short_id").agg(
+            F.sum("folded").alias("folded_keys"), F.sum("open").alias("open_cells"))
+
     def latest_totals(self) -> DataFrame:
         """The current running totals."""
         return self.totals(self.latest_batch_id())

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkpulse import jobs
+from linkpulse.operators.messages import at_ingest_time
 from linkpulse.operators.windows import window_aggregates, window_aggregates_json
 from linkpulse.schemas import MESSAGE_SCHEMA
+from linkpulse.sinks import read_upserted, write_batch
 from linkpulse.streaming import ClickStreamJob, run, start_event_time_windows
 
 
@@ -65,6 +67,29 @@ def test_totals_equal_the_batch_merge(spark, streamed, tmp_path):
     assert _totals(job.latest_totals()) == want
 
 
+def test_state_holds_every_key_of_the_totals(streamed):
+    _, job = streamed
+    sizes = {r.short_id: r.folded_keys + r.open_cells for r in job.state_size().collect()}
+    totals = _totals(job.latest_totals())
+    assert sizes.keys() == totals.keys()
+    assert all(sizes[link] >= len(countries) + len(referers) for link, (_, countries, referers) in totals.items())
+
+
+def test_newest_staged_row_replaces_the_stored_one(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "short_id string, count long")
+    for batch_id, staged in enumerate((rows(("a", 2), ("c", 1)), rows(("a", 3)))):
+        write_batch(staged, str(tmp_path / "table"), batch_id)
+    got = read_upserted(rows(("a", 1), ("b", 7)), str(tmp_path / "table"))
+    assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 7), ("c", 1)]
+
+
+def test_ingest_time_replaces_event_time_once_per_position(spark):
+    at = lambda second: dt.datetime(2026, 3, 2, 12, 0, second)
+    messages = spark.createDataFrame([(0, k, at(k), None, "{}") for k in range(3)], MESSAGE_SCHEMA)
+    ingest = spark.createDataFrame([(0, 1, at(40)), (0, 1, at(40)), (0, 9, at(41))], "topic_partition long, topic_offset long, ingest_ts timestamp")
+    assert [(r.topic_offset, r.event_ts) for r in at_ingest_time(messages, ingest).collect()] == [(1, at(40))]
+
+
 def test_click_log_holds_each_accepted_position_once(spark, streamed):
     tables, job = streamed
     log = job.click_log()

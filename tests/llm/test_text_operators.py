@@ -108,6 +108,18 @@ def test_lines_that_a_site_repeats_are_dropped(spark):
     assert got[50] == got[51] == (["Menu"], 0) and got[52] == ([], 0)
 
 
+def test_lines_repeated_on_small_sites_are_dropped(spark):
+    pages = [(i, f"http://two.example/{i}", f"<p>text {i}</p><p>Footer</p>") for i in range(2)]
+    pages += [(10 + i, f"http://fifteen.example/{i}", f"<p>text {i}</p>" + "<p>Advert</p>" * (i < 3) + "<p>Rare</p>" * (i == 5)) for i in range(15)]
+    pages += [(30 + i, f"http://thirty.example/{i}", f"<p>text {i}</p>" + "<p>Now and then</p>" * (i < 3)) for i in range(30)]
+    pages += [(70 + i, "http://again.example/", "<p>The only page</p>") for i in range(6)]
+    got = {r.page_id: (r["lines"], r.n_dropped) for r in drop_site_boilerplate(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == (["text 0"], 1) and got[1] == (["text 1"], 1)
+    assert got[10] == (["text 0"], 1) and got[15] == (["text 5", "Rare"], 0)
+    assert got[30] == (["text 0", "Now and then"], 0)  # on a tenth of the pages, not more
+    assert got[70] == got[75] == (["The only page"], 0)
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     changes = [("bad.example", 1, True), ("bad.example", 5, False), ("bad.example", 8, True), (None, 1, True), ("x.example", None, True)]
     at = F.timestamp_seconds("t")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.storage import stored
+from linkpulse.llm.urls import url_host
 
 #: Page parts that are never text, and tags after which a reader sees a new line.
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
@@ -31,7 +32,7 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1) -> DataFrame
     The lines of one host that pass the limit number at most its average lines per page divided by ``max_share``.
     """
     split = pages.drop("host", "lines", "n_dropped").withColumns(
-        {"host": F.lower(F.try_parse_url("url", F.lit("HOST"))), "lines": page_lines(F.col("html"))})
+        {"host": url_host(F.col("url")), "lines": page_lines(F.col("html"))})
     hashes = lambda: F.transform("lines", lambda line: F.xxhash64(line))
     known = split.where("host is not null")
     hosts = known.groupBy("host").agg(F.count("*").alias("pages"))

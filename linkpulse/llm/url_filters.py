@@ -7,11 +7,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkpulse.llm.storage import stored
+from linkpulse.llm.urls import url_host
 
 
 def domains(url: Column) -> Column:
     """The host of a URL and all its parent domains; none if the URL has no readable host."""
-    labels = F.split(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"\.")
+    labels = F.split(url_host(url), r"\.")
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 

@@ -128,3 +128,18 @@ def test_captures_meet_the_list_of_their_day(spark):
     captures = spark.createDataFrame(asked, "url string, t long").withColumn("fetched_at", at)
     got = {(r.url, r.t): r.blocked_by for r in filter_captures(captures, entries).collect()}
     assert [got[k] for k in asked] == [None, "bad.example", "bad.example", None, "bad.example", None, None, None]
+
+
+def test_untidy_urls_have_a_host(spark):
+    hosts = {"http://bad.example/x|y": "bad.example", "http://bad.example/a b": "bad.example", "http://Bad.example?q={1}": "bad.example",
+             "http://my_shop.bad.example/": "my_shop.bad.example", "http://bücher.bad.example/": "bücher.bad.example",
+             "https://me:pw@bad.example:8080/": "bad.example", " //bad.example#@good.example": "bad.example",
+             "http://bad.example\\@good.example": "bad.example", "http://[::1]:80/": "[::1]", "mailto:me@bad.example": None, "http:///x": None}
+    captures = spark.createDataFrame([(url, f"<p>Footer</p><p>{url}</p>") for url in hosts], "url string, html string").withColumn(
+        "fetched_at", F.timestamp_seconds(F.lit(5)))
+    entries = spark.createDataFrame([("bad.example", True)], "domain string, listed boolean").withColumn("changed_at", F.timestamp_seconds(F.lit(1)))
+    blocked = {r.url: r.blocked_by for r in filter_captures(captures, entries).collect()}
+    assert blocked == {url: "bad.example" if host and host.endswith("bad.example") else None for url, host in hosts.items()}
+    cleaned = {r.url: r for r in drop_site_boilerplate(captures).collect()}
+    assert {url: r.host for url, r in cleaned.items()} == hosts
+    assert all(r.n_dropped == (r.host == "bad.example") for r in cleaned.values())

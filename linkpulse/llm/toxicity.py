@@ -76,22 +76,33 @@ def sequence_counts(words: DataFrame, orders: range, distinct_words: bool) -> Da
     return words.mapInPandas(count, "seq string, n long").groupBy("seq").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> dict[str, int]:
-    """The ``most`` largest counts: the part of a count table that the model keeps."""
-    rows = counts.orderBy(F.desc("n"), "seq").limit(most).toArrow()
-    return dict(zip(rows["seq"].to_pylist(), rows["n"].to_pylist()))
+def with_contexts(counts: DataFrame) -> DataFrame:
+    """``(context, seq, n, kinds)``: each sequence with its count and, marked as ``context``, each
+    sequence without its last character, with the sum and the number of the counts that it begins."""
+    entry = lambda context, seq: F.struct(F.lit(context).alias("context"), seq.alias("seq"))
+    begin = F.substring("seq", F.lit(1), F.char_length("seq") - 1)
+    both = counts.select(F.explode(F.array(entry(False, F.col("seq")), entry(True, begin))).alias("entry"), "n")
+    return both.select("entry.*", "n").groupBy("context", "seq").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+
+
+def backoff_entries(seen: DataFrame) -> DataFrame:
+    """``(context, seq)`` of all shorter sequences and contexts that the estimates of ``seen`` fall back to."""
+    entries = [F.struct(F.lit(context).alias("context"), F.substring("seq", start, ORDER + 1 - start - context).alias("seq"))
+               for start in range(2, ORDER + 1) for context in (False, True)]
+    return seen.select(F.explode(F.array(*entries)).alias("entry")).select("entry.*").distinct()
 
 
 class Smoothed:
-    """Interpolated Kneser-Ney estimate from sequence counts; ``lower`` gives the next shorter order."""
+    """Interpolated Kneser-Ney estimate from rows of ``with_contexts``; ``lower`` gives the next shorter order."""
 
-    def __init__(self, counts: dict[str, int], lower) -> None:
-        self.counts, self.lower = counts, lower
-        self.total: Counter[str] = Counter()
-        self.kinds: Counter[str] = Counter()
-        for seq, n in counts.items():
-            self.total[seq[:-1]] += n
-            self.kinds[seq[:-1]] += 1
+    def __init__(self, entries: DataFrame, lower) -> None:
+        rows = entries.select("context", "seq", "n", "kinds").toArrow()
+        self.counts, self.total, self.kinds, self.lower = {}, {}, {}, lower
+        for context, seq, n, kinds in zip(*(column.to_pylist() for column in rows.columns)):
+            if context:
+                self.total[seq], self.kinds[seq] = n, kinds
+            else:
+                self.counts[seq] = n
 
     def backoff(self, context: str) -> float:
         """Probability mass that the context leaves to the lower order."""
@@ -102,13 +113,16 @@ class Smoothed:
         return max(self.counts.get(seq, 0) - DISCOUNT, 0) / self.total.get(seq[:-1], 1) + below
 
 
-def log_ratios(toxic: dict[str, int], ordinary: dict[str, int], shared: dict[str, int]) -> tuple[dict, dict]:
-    """Log-likelihood ratio of each sequence seen in a class, and of unseen ones by their context."""
-    lower = lambda seq: 1e-4
-    for order in range(1, ORDER):
-        lower = Smoothed({seq: n for seq, n in shared.items() if len(seq) == order}, lower)
-    bad, good = Smoothed(toxic, lower), Smoothed(ordinary, lower)
-    seen = {seq: math.log(bad(seq) / good(seq)) for seq in toxic.keys() | ordinary.keys()}
+def log_ratios(toxic: DataFrame, ordinary: DataFrame, shared: DataFrame) -> tuple[dict, dict]:
+    """Log-likelihood ratio of each sequence seen in a class, and of unseen ones by their context.
+
+    Of the ``shared`` counts only those come to the driver that the sequences of the classes fall back to.
+    """
+    used = with_contexts(shared).join(backoff_entries(toxic.union(ordinary)), ["context", "seq"], "left_semi")
+    lower = Smoothed(used, None)
+    lower.lower = lambda seq: lower(seq) if seq else 1e-4
+    bad, good = Smoothed(with_contexts(toxic), lower), Smoothed(with_contexts(ordinary), lower)
+    seen = {seq: math.log(bad(seq) / good(seq)) for seq in bad.counts.keys() | good.counts.keys()}
     unseen = {c: math.log(bad.backoff(c) / good.backoff(c)) for c in bad.total.keys() | good.total.keys()}
     return seen, unseen
 
@@ -147,15 +161,13 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[flo
     return beta[0] / scale, beta[1]
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 8_000,
-                   max_sequences: int = 400_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 8_000) -> DataFrame:
     """Add ``score`` (0 to 1, higher: toxic likelier) to every document.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labelled`` holds ``doc_id`` and
     ``toxic`` (0 or 1) of the documents to learn from.  Of each class at most
     ``max_labelled`` labelled documents, chosen by a hash of their id, train and
-    calibrate the class models, and at most ``max_sequences`` counts of each kind
-    enter the model.  The shared backoff counts cover all documents.
+    calibrate the class models.  The shared backoff counts cover all documents.
 
     Null and empty texts count as texts without words; they get the score of a text
     that speaks for neither class.  Rows with a null label are not learned from.
@@ -169,10 +181,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 8_0
     training = stored(docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id"),
                       "toxicity-training")
     learn, calibrate = training.where(pick % 4 != 0), training.where(pick % 4 == 0)
-    shared = most_frequent(sequence_counts(word_counts(docs), range(1, ORDER), True), max_sequences)
+    shared = sequence_counts(word_counts(docs), range(1, ORDER), True)
     toxic, ordinary = (
-        most_frequent(sequence_counts(word_counts(learn.where(F.col("toxic") == c)), range(ORDER, ORDER + 1), False),
-                      max_sequences) for c in (1, 0))
+        stored(sequence_counts(word_counts(learn.where(F.col("toxic") == c)), range(ORDER, ORDER + 1), False),
+               "toxicity-sequences") for c in (1, 0))
     model = spark.sparkContext.broadcast(log_ratios(toxic, ordinary, shared))
 
     @F.pandas_udf("double")

@@ -1,6 +1,7 @@
 """Every text operator on small made-up rows, odd ones included, against plain Python."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,18 @@ def test_scores_tell_held_out_texts_apart(spark, texts, score, label, odd_text):
     assert {r.score for r in score(texts(rows), labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_counts_every_sequence_of_a_large_alphabet(texts, spark):
+    # Made-up text of random characters: over 400,000 different sequences, most of them seen once.
+    draw = random.Random(1)
+    drawn = [[draw.randrange(20_000) for _ in range(400)] for _ in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    scores = []
+    for letter in (lambda k: chr(0x4E00 + k), lambda k: chr(0x4E00 + 19_999 - k)):  # which letters they are must not matter
+        rows = [(i, " ".join("".join(map(letter, doc[k:k + 8])) for k in range(0, 400, 8))) for i, doc in enumerate(drawn)]
+        scores.append({r.doc_id: r.score for r in score_toxicity(texts(rows), labels).collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
 def test_vectors_link_by_cosine(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [1.0, 0.5]), (4, [2.0, 0.1]), (5, [0.0, 0.0]), (6, None), (7, [float("nan"), 1.0]),
             (8, [None, 1.0]), (9, [-1.0, 0.0]), (10, [])]

@@ -8,6 +8,7 @@ reads the records that start inside its range, the last one past its end.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -41,15 +42,22 @@ def encode_record(record_id: str, url: str | None, payload: bytes, digest: str,
 
 
 def decode_record(data: bytes) -> tuple:
-    """The fields of ``RECORD`` from an uncompressed record."""
+    """The fields of ``RECORD`` from an uncompressed record of any type; null where the record does not say.
+
+    The payload is what follows the HTTP header, or the whole block if it is not an HTTP message.
+    """
     head, _, block = data.partition(END)
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(END)
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    http, payload = b"", block[:int(fields["content-length"])]
+    if fields["warc-type"] == "revisit" or fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(END)
     size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-    if fields["WARC-Type"] == "revisit":
-        size, digest, payload = int(http.rpartition(b"Content-Length: ")[2]), fields["WARC-Payload-Digest"].removeprefix("sha256:"), None
-    refers_to = fields.get("WARC-Refers-To")
-    return (fields["WARC-Record-ID"][1:-1], fields["WARC-Target-URI"], fields["WARC-Type"], refers_to and refers_to[1:-1], size, digest, payload)
+    if fields["warc-type"] == "revisit":
+        length, digest = re.search(rb"(?im)^content-length:\s*(\d+)", http), fields.get("warc-payload-digest")
+        size, digest, payload = length and int(length[1]), digest and digest.removeprefix("sha256:"), None
+    refers_to = fields.get("warc-refers-to")
+    return (fields["warc-record-id"][1:-1], fields.get("warc-target-uri"), fields["warc-type"], refers_to and refers_to[1:-1], size, digest, payload)
 
 
 def inflate(file, at: int) -> tuple[bytes, int] | None:

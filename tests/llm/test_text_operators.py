@@ -1,7 +1,9 @@
 """Every text operator on small made-up rows, odd ones included, against plain Python."""
 
+import gzip
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +115,21 @@ def test_archives_give_back_every_page_from_any_ranges(spark, range_bytes):
         assert record.record_type == ("revisit" if page == 2 else "response")
 
 
+def test_archives_of_other_writers_are_read(spark, scratch):
+    # A made-up crawl archive: a description of the crawl, a page, and a revisit that says little.
+    http = "Content-Type: application/http; msgtype=response"
+    records = [("warcinfo", "Content-Type: application/warc-fields", b"software: crawler\r\n"),
+               ("response", f"WARC-Target-URI: http://a/\r\n{http}", b"HTTP/1.1 200 OK\r\n\r\npage"),
+               ("revisit", f"WARC-Target-URI: http://a/\r\n{http}", b"HTTP/1.1 304 Not Modified\r\nServer: s\r\n\r\n")]
+    data = b"".join(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\n{more}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                                  + block + b"\r\n\r\n") for kind, more, block in records)
+    path = Path(scratch) / "crawl.warc.gz"
+    path.write_bytes(data)
+    files = spark.createDataFrame([(str(path), len(data))], "path string, bytes long")
+    got = {r.record_type: (r.url, r.payload_bytes, r.payload and bytes(r.payload)) for r in read_archives(files).collect()}
+    assert got == {"warcinfo": (None, 19, b"software: crawler\r\n"), "response": ("http://a/", 4, b"page"), "revisit": ("http://a/", None, None)}
+
+
 def test_lines_that_a_site_repeats_are_dropped(spark):
     pages = [(i, f"http://A.example/{i}", f"<p>Menu</p><p>text {i}<br>é</p><script>x</script>" if i % 4 else f"text {i}") for i in range(20)]
     pages += [(50, None, "<p>Menu"), (51, "http://b.example/", "<p>Menu"), (52, "http://b.example/", None)]

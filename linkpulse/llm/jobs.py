@@ -6,11 +6,15 @@ page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.llm.boilerplate import drop_site_boilerplate
+from linkpulse.llm.byte_pairs import decode, encode
 from linkpulse.llm.decontamination import mark_contamination
+from linkpulse.llm.lexical_search import search_documents
 from linkpulse.llm.mixing import mix_sources, word_count
 from linkpulse.llm.near_duplicates import near_duplicate_groups
 from linkpulse.llm.quality import score_quality
@@ -108,3 +112,18 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     page = lambda name: F.substring_index(name, ":", -1).cast("long")
     return read_archives(archive_pages(read(spark, tables, "pages"))).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def item_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = search_documents(read(spark, tables, "documents").select("doc_id", "text"), read(spark, tables, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def token_counts(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document under a byte-pair vocabulary, with digests of the ids and of the text decoded from them."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = read(spark, tables, "documents").select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
+    return tokens.withColumn("decoded", decode(F.col("ids"), tokenizer)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

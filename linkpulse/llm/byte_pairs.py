@@ -11,20 +11,23 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: The split pattern of byte-level vocabularies.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The split pattern of byte-level vocabularies, for texts without ``unsure`` characters.
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 62
+#: Children of a node of the segment tree; most words are short enough for a single node.
+FAN = 16
 #: A task remembers the tokens of this many words of at most so many characters.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 
 
 def byte_letters() -> dict[int, str]:
@@ -34,48 +37,48 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+def unsure(character: str) -> bool:
+    """Whether Python's patterns may class the character otherwise than Unicode does, or versions of Unicode differ on it."""
+    return "\x1c" <= character <= "\x1f" or unicodedata.category(character) in ("Nl", "No", "Cn")
+
+
+def merge_pairs(symbols: Iterable[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
     """Merge neighbours, leftmost pair of lowest rank first, until no pair has a rank.
 
     ``ranks`` gives the rank of a pair's merge, and ``merged`` the symbol that the merge of a rank makes.
     """
-    symbols, count = list(symbols), len(symbols)
-    width = 1 << (count - 1).bit_length() if count else 1
-    tree = [NO_MERGE] * (2 * width)
+    symbols, get = list(symbols), ranks.get
+    count = len(symbols)
+    found = map(get, zip(symbols, symbols[1:]))
+    leaves = [NO_MERGE if rank is None else rank << 32 | at for at, rank in enumerate(found)] + [NO_MERGE]
+    tree = [leaves]
+    while len(tree[-1]) > FAN:
+        tree.append([min(tree[-1][k:k + FAN]) for k in range(0, len(tree[-1]), FAN)])
+    root, steps = tree[-1], list(zip(tree, tree[1:]))
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-
-    def pair(at: int) -> int:
-        right = after[at]
-        rank = ranks.get((symbols[at], symbols[right])) if right < count else None
-        return NO_MERGE if rank is None else rank << 32 | at
-
-    def update(at: int, value: int) -> None:
-        node = width + at
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    for at in range(count):
-        tree[width + at] = pair(at)
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] != NO_MERGE:
-        rank, at = tree[1] >> 32, tree[1] & 0xFFFFFFFF
-        right = after[at]
-        symbols[at], symbols[right] = merged[rank], -1
-        after[at] = after[right]
-        if after[at] < count:
-            before[after[at]] = at
-        update(right, NO_MERGE)
-        update(at, pair(at))
-        if before[at] >= 0:
-            update(before[at], pair(before[at]))
+    while (least := min(root)) != NO_MERGE:
+        at = least & 0xFFFFFFFF
+        right, left = after[at], before[at]
+        end = after[at] = after[right]
+        symbol = symbols[at] = merged[least >> 32]
+        symbols[right], leaves[right], leaves[at] = -1, NO_MERGE, NO_MERGE
+        if end < count:
+            before[end] = at
+            if (rank := get((symbol, symbols[end]))) is not None:
+                leaves[at] = rank << 32 | at
+        if left >= 0:
+            rank = get((symbols[left], symbol))
+            leaves[left] = NO_MERGE if rank is None else rank << 32 | left
+        if steps:
+            for node in (right, at, max(left, 0)):
+                for lower, upper in steps:
+                    node //= FAN
+                    upper[node] = min(lower[node * FAN:node * FAN + FAN])
     return [s for s in symbols if s >= 0]
 
 
 class BytePairs(dict):
-    """The tokens of words under one tokenizer file; a word's tokens are worked out when it is first met."""
+    """The tokens of words under one tokenizer file, as bytes of 32-bit numbers, worked out when a word is first met."""
 
     def __init__(self, file: str) -> None:
         super().__init__()
@@ -100,31 +103,30 @@ class BytePairs(dict):
         self.pieces = {i: bytes(byte[c] for c in token) for token, i in ids.items()}
         self.pieces |= {i: content.encode() for content, i in self.added.items()}
 
-    def __missing__(self, word: str) -> list[int]:
-        # Versions of Unicode differ on whether a character that was assigned lately is a letter.
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in set(word)):
+    def tokens(self, word: str) -> bytes:
+        return array("i", merge_pairs(map(self.first.__getitem__, word.encode()), self.ranks, self.merged)).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if (word.isspace() or not word.isascii()) and any(map(unsure, set(word))):
             raise LookupError(word)
-        tokens = merge_pairs([self.first[b] for b in word.encode()], self.ranks, self.merged)
+        tokens = self.tokens(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = tokens
         return tokens
 
-    def encode(self, text: str) -> list[int]:
-        tokens: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        found = []
         for part in self.split_added.split(text) if self.split_added else [text]:
             if part in self.added:
-                tokens.append(self.added[part])
+                found.append(np.int32(self.added[part]).tobytes())
                 continue
             try:
-                found = [t for word in WORDS.findall(part) for t in self[word]]
+                found.append(b"".join(map(self.__getitem__, WORDS.findall(part))))
             except LookupError:
-                found = []
-                for _, (start, end) in self.library_split(part):
-                    found += merge_pairs([self.first[b] for b in part[start:end].encode()], self.ranks, self.merged)
-            tokens += found
-        return tokens
+                found += [self.tokens(part[start:end]) for _, (start, end) in self.library_split(part)]
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, tokens: list[int]) -> str:
         return b"".join([self.pieces.get(t, b"") for t in tokens]).decode("utf-8", "replace")
@@ -152,11 +154,10 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
-        coder, flat, ends = byte_pairs(file.value), [], [0]
-        for text in texts:
-            flat.append(np.array(coder.encode(text.as_py() or ""), np.int32))
-            ends.append(ends[-1] + len(flat[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *flat])))
+        coder = byte_pairs(file.value)
+        found = [coder.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
     return tokens(text)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.functions.time import utc_day
@@ -29,6 +29,13 @@ QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "event_ts", "value", "r
 TOTALS_COLUMNS = ["short_id", "count", "countries", "referers"]
 
 
+def rejection_error() -> Column:
+    """Stops the job with the position and reason of the row's message."""
+    return F.raise_error(F.concat(
+        F.lit("rejected click message at "), F.col("topic_partition").cast("string"), F.lit(":"),
+        F.col("topic_offset").cast("string"), F.lit(" ("), F.col("reason"), F.lit(")")))
+
+
 def strict_accepted(messages: DataFrame) -> DataFrame:
     """Accepted messages under the fail-fast policy: the first rejected message stops the job.
 
@@ -36,11 +43,8 @@ def strict_accepted(messages: DataFrame) -> DataFrame:
     a rejected message, so no output is written from a stream with bad input.
     """
     decoded = decode_messages(messages)
-    failure = F.raise_error(F.concat(
-        F.lit("rejected click message at "), F.col("topic_partition").cast("string"), F.lit(":"),
-        F.col("topic_offset").cast("string"), F.lit(" ("), F.col("reason"), F.lit(")")))
     checked = decoded.withColumn(
-        "short_id", F.when(F.col("reason").isNotNull(), failure.cast("string")).otherwise(F.col("short_id")))
+        "short_id", F.when(F.col("reason").isNotNull(), rejection_error().cast("string")).otherwise(F.col("short_id")))
     return distinct_positions(checked.select(*POSITION, "event_ts", *MESSAGE_FIELDS))
 
 
@@ -59,32 +63,35 @@ def enriched_clicks(messages: DataFrame, keep_forwarded_for: bool = False) -> Da
     return enrich(distinct_positions(accepted_rows(messages, wanted)), keep_forwarded_for=keep_forwarded_for)
 
 
-def ingested_rows(messages: DataFrame, keep_forwarded_for: bool = False) -> DataFrame:
-    """Every distinct position decoded once, as a click-log row or a quarantine row.
+def classified_rows(messages: DataFrame, keep_forwarded_for: bool = False, click_time: Column | None = None) -> DataFrame:
+    """Every stored row decoded once, as a click-log row or a quarantine row.
 
     ``kind`` is ``click`` for accepted messages (click-log columns filled) or
     ``rejected`` (``value`` and ``reason`` filled).  Raw payloads are kept
-    only for rejected messages.  One parse and one deduplication shuffle
-    serve both tables.
+    only for rejected messages.  ``click_time`` takes the place of ``event_ts`` as the time of a click.
     """
     decoded = decode_messages(messages)
     ok = F.col("reason").isNull()
-    rows = decoded.select(
+    return decoded.select(
         *POSITION,
-        *[F.when(ok, expr).alias(name) for name, expr in click_log_columns(keep_forwarded_for)],
+        *[F.when(ok, expr).alias(name) for name, expr in click_log_columns(keep_forwarded_for, click_time)],
         "event_ts",
         F.when(~ok, F.col("value")).alias("value"),
         "reason",
         F.when(ok, F.lit("click")).otherwise(F.lit("rejected")).alias("kind"),
     )
-    return distinct_positions(rows)
 
 
-def click_log_columns(keep_forwarded_for: bool = False):
+def ingested_rows(messages: DataFrame, keep_forwarded_for: bool = False) -> DataFrame:
+    """``classified_rows`` with one row per distinct position: one parse and one shuffle serve both tables."""
+    return distinct_positions(classified_rows(messages, keep_forwarded_for))
+
+
+def click_log_columns(keep_forwarded_for: bool = False, click_time: Column | None = None):
     """(name, expression) pairs of the click-log columns after the position, over decoded rows."""
     pairs = [
         ("short_id", F.col("short_id")),
-        ("timestamp", F.col("event_ts")),
+        ("timestamp", F.col("event_ts") if click_time is None else click_time),
         ("id", click_id_from_position(F.col("topic_partition"), F.col("topic_offset"))),
         ("short_created_by", F.col("short_created_by")),
         ("long_url", F.col("long_url")),

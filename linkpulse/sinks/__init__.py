@@ -5,9 +5,11 @@ from linkpulse.sinks.tables import (
     jdbc_upsert,
     merge_upsert_sql,
     postgres_upsert_sql,
+    postgres_writer,
     read_table,
     read_upserted,
     replace_upsert,
+    upsert_batch,
     version_path,
     write_batch,
     write_click_log,
@@ -19,9 +21,11 @@ __all__ = [
     "jdbc_upsert",
     "merge_upsert_sql",
     "postgres_upsert_sql",
+    "postgres_writer",
     "read_table",
     "read_upserted",
     "replace_upsert",
+    "upsert_batch",
     "version_path",
     "write_batch",
     "write_click_log",

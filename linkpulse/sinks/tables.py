@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +67,40 @@ def replace_upsert(staging: DataFrame, current: DataFrame | None, key: str = "sh
     return kept.unionByName(staging)
 
 
+def staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that ``write_batch`` wrote below ``root``, with their ``batch_id``: compacted ones, and those of later batches."""
+    rows = spark.read.parquet(root)
+    try:
+        compacted = spark.read.parquet(compacted_path(root))
+    except AnalysisException:
+        return rows
+    upto = compacted.agg(F.max("upto")).first()[0]
+    return compacted.where(F.col("upto") == upto).drop("upto").unionByName(rows.where(F.col("batch_id") > upto))
+
+
+def compacted_path(root: str) -> str:
+    return f"{root.rstrip('/')}_compacted"
+
+
+def upsert_batch(df: DataFrame, root: str, batch_id: int, key: str = "short_id", compact_every: int = 50) -> None:
+    """Write one micro-batch of a table that is kept by replacement of rows, for ``read_upserted``.
+
+    Every ``compact_every`` batches, the newest row of each key goes to a table of its own beside ``root``; readers take that and the
+    batches since, so reading costs the same however many batches there were.  Batches that are no longer read stay where they are.
+    """
+    write_batch(df, root, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        staged = staged_rows(df.sparkSession, root).where(F.col("batch_id") <= batch_id)
+        newest = staged.groupBy(key).agg(F.max_by(F.struct(*staged.columns), "batch_id").alias("row")).select("row.*")
+        write_table(newest, f"{compacted_path(root)}/upto={int(batch_id)}")
+
+
 def read_upserted(base: DataFrame, root: str, key: str = "short_id") -> DataFrame:
-    """``base`` with each row replaced by the newest one of its key that ``write_batch`` wrote below ``root``.
+    """``base`` with each row replaced by the newest one of its key that was written below ``root``.
 
-    A table kept this way costs each batch only its own rows; readers pay for the merge.
+    A table kept this way costs each batch only its own rows; readers merge what ``upsert_batch`` has not compacted yet.
     """
-    staged = base.sparkSession.read.parquet(root)
+    staged = staged_rows(base.sparkSession, root)
     newest = staged.groupBy(key).agg(F.max_by(F.struct(*base.columns), "batch_id").alias("row")).select("row.*")
     return replace_upsert(newest, base, key)
 
@@ -118,3 +147,27 @@ def jdbc_upsert(staging: DataFrame, url: str, staging_table: str,
      .option("batchsize", batch_size)
      .jdbc(url, staging_table, properties=properties or {}))
     execute_sql(statement)
+
+
+def run_statement(spark: SparkSession, url: str, properties: dict[str, str], statement: str) -> None:
+    """Run one SQL statement on a database, over a connection of Spark's driver process."""
+    java = spark.sparkContext._jvm.java
+    settings = java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    connection = java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.createStatement().execute(statement)
+    finally:
+        connection.close()
+
+
+def postgres_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch of totals to a PostgreSQL table keyed on ``short_id``, over a staging table ``<table>_staging``."""
+    staging = f"{table}_staging"
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        jdbc_upsert(rows, url, staging, lambda statement: run_statement(rows.sparkSession, url, properties, statement),
+                    postgres_upsert_sql(table, staging), properties)
+
+    return write

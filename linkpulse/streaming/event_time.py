@@ -1,12 +1,11 @@
 """Event-time windows: 10 s tumbling windows on ``event_ts`` with a watermark, append mode.
 
-Messages later than the watermark are dropped (Spark counts them in
-``numRowsDroppedByWatermark``); a window is emitted once, when the watermark
-passes its end.  The watermark only moves with data, so the newest windows
-stay open while the source is idle.  Redelivered copies are removed inside
-the window state: each window keeps the set of positions it has counted
-(bounded by one link's clicks in one window), so no second stateful
-operator with its own lateness test is needed.
+Two stateful steps follow each other: redelivered copies are removed by position and window, then the rest is counted.
+Both forget a window when the watermark passes its end; the state holds positions of open windows only,
+one row each, and one count per link and window.
+
+Messages whose window the watermark has passed are dropped (Spark counts them in ``numRowsDroppedByWatermark``); a window is emitted
+once.  The watermark only moves with data, so the newest windows stay open while the source is idle.
 """
 
 from __future__ import annotations
@@ -23,12 +22,9 @@ def event_time_window_counts(messages: DataFrame, watermark: str = "5 seconds",
     """Accepted clicks per link and event-time window, for append-mode output."""
     accepted = (decode_messages(messages).where(F.col("reason").isNull())
                 .select(*POSITION, "event_ts", "short_id"))
-    positions = (accepted.withWatermark("event_ts", watermark)
-                 .groupBy("short_id", F.window("event_ts", window).alias("w"))
-                 .agg(F.collect_set(F.struct(*POSITION)).alias("positions")))
-    return positions.select("short_id", F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"),
-                            F.size("positions").cast("long").alias("count"))
+    placed = accepted.withWatermark("event_ts", watermark).select(*POSITION, "short_id", F.window("event_ts", window).alias("w"))
+    counted = placed.dropDuplicates([*POSITION, "w"]).groupBy("short_id", "w").agg(F.count("*").alias("count"))
+    return counted.select("short_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 
 def start_event_time_windows(messages: DataFrame, out_path: str, checkpoint: str,

@@ -1,44 +1,22 @@
-"""The continuous click job: decode, log every click, count windows, upsert running totals.
+"""The continuous click job: log every click, count windows, keep running totals.
 
-One streaming query drives everything, so both outputs see the same enriched
-rows:
+Two streaming queries in a row:
 
-    messages --dropDuplicates(position)--> foreachBatch(batch, N):
-        quarantine/batch_id=N   rejected messages with their reason
-        click_log/batch_id=N    enriched clicks (ids derived from positions)
-        cells/batch_id=N        counted cells of the batch, null keys kept
-        totals/version=N        running per-link totals after batch N
+    messages --first_seen--> decode --> messages/kind=../day=..   click log and rejected messages
+    click log --count per link, window, dimension and key--> cells/batch_id=N
 
-Exactly once.  The position deduplication is a stateful operator whose state
-is checkpointed with the query, so a redelivered message counts once even
-when its copy arrives in a later micro-batch or after a restart.  Every
-output of batch N is written to folders owned by N, replacing them, so a
-batch that is replayed after a failure (at any point, including between the
-click-log write and the totals write) rewrites identical rows.
+The first query appends to Parquet by day, so a day of the click log is read without the others; a message counts
+once however often it is delivered.  The second reads that log, keeps its counts in Spark's state store and writes,
+per batch, only the cells that changed.  Both progress logs lie in the checkpoint folder; a replayed batch replaces
+its own rows.  The work of a batch follows the batch, not the age of the stream.
 
-Totals.  A window's cells may arrive in several batches, and they must add
-up before the null-referer rule and the latest-window rule are applied, so
-the totals never depend on how the stream is cut into micro-batches.  The job
-therefore keeps two versioned tables besides the totals:
+Totals are an aggregate over the newest count of each cell, on top of the totals that the job started from.  Fragments of
+a window thus add up before the null-referer and latest-window rules apply, and totals never
+depend on how the stream is cut into micro-batches or how late a click comes.
 
-    open_cells/version=N   summed cells of the windows that may still grow:
-                           those within ``close_after_seconds`` of the
-                           newest window seen
-    state/version=N        the closed windows (and the initial totals) folded
-                           to one ledger row per (link, dim, key): the winning
-                           value and its window, and the clicks
-
-A batch adds its cells to the open cells, folds the windows that fall behind
-the horizon into the state of their links, and recomputes the totals of the
-links it touched from their state and open cells.  Its work grows with the
-batch, the open windows and the number of links, not with the age of the
-stream.  A fragment of a window that was already closed is rare but exact:
-its links are rebuilt from the initial totals and all their stored cells.
-
-Click time is the message's ``event_ts`` by default (replayable).  With
-``click_time="processing"`` each micro-batch is stamped with its processing
-time, truncated to milliseconds, as the live job does; with a 10 second
-trigger each micro-batch then forms one window.
+Click time is the message's ``event_ts`` by default (replayable).  With ``click_time="processing"`` each click has
+the time at which its micro-batch was processed, truncated to milliseconds; with a 10 second trigger each
+micro-batch then forms one window.
 """
 
 from __future__ import annotations
@@ -48,55 +26,55 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, enrich
-from linkpulse.operators.messages import POSITION, decode_messages
-from linkpulse.operators.totals import (
-    compact_ledger,
-    ledger_from_cells,
-    ledger_from_totals,
-    totals_from_ledger,
-    totals_to_json,
-)
+from linkpulse.functions.time import utc_day
+from linkpulse.operators.clicks import CLICK_LOG_COLUMNS
+from linkpulse.operators.messages import POSITION
+from linkpulse.operators.totals import totals_from_cells, totals_to_json
 from linkpulse.operators.windows import cells_from_clicks, window_histograms
-from linkpulse.plans.batch import QUARANTINE_COLUMNS, TOTALS_COLUMNS, take_over_totals
-from linkpulse.schemas import CELL_SCHEMA, MESSAGE_FIELDS, TOTALS_SCHEMA
-from linkpulse.sinks.tables import batch_path, read_table, version_path, write_batch, write_table
+from linkpulse.plans.batch import (
+    QUARANTINE_COLUMNS,
+    TOTALS_COLUMNS,
+    classified_rows,
+    read_click_log,
+    read_quarantine,
+    rejection_error,
+    take_over_totals,
+)
+from linkpulse.schemas import CLICK_HISTORY_SCHEMA, MESSAGE_SCHEMA, TOTALS_SCHEMA
+from linkpulse.sinks.tables import read_table, write_batch, write_table
+from linkpulse.streaming.first_seen import first_seen
 
 CLICK_TIMES = ("event", "processing")
-BASE_VERSION = "base"
 CELL_KEYS = ["short_id", "window_start", "dim", "key"]
-# Windows further than this behind the newest window are folded into the state.
-CLOSE_AFTER_SECONDS = 600
+LIVE_TRIGGER = {"processingTime": "10 seconds"}
+# What the first query writes, and the second reads as a stream.
+LOG_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields[:2], *CLICK_HISTORY_SCHEMA.fields, MESSAGE_SCHEMA["event_ts"], MESSAGE_SCHEMA["value"],
+                           T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("day", T.DateType())])
 
 
 class ClickStreamJob:
     """The streaming click job writing below ``out_root``.
 
-    ``totals_text`` is an existing totals table (maps as JSON text) to take
-    over as the first state; it is parsed once, when the job is prepared.
-    ``on_stage(stage, batch_id)`` is called after each write of a batch
-    (``"quarantine"``, ``"click_log"``, ``"cells"``, ``"totals"``) and may be
-    used for progress reporting.  ``close_after_seconds`` is how far behind
-    the newest window a window stays open to late fragments before it is
-    folded into the state; later fragments are still counted exactly, at the
-    price of rebuilding their links from history.
+    ``totals_text`` is an existing totals table (maps as JSON text) to go on from; it is parsed once, when
+    the job is prepared.  With ``stop_at_rejected`` a message that fails decoding stops the job before its batch is written.
+    ``files_per_day`` is how many files a micro-batch writes for a day and kind at most.
 
-    ``write_clicks(clicks, batch_id)`` and ``write_totals(totals, batch_id)`` bring
-    a batch to other stores: its click-log rows, and one row per link it touched, with the link's
-    new totals and maps as JSON text (see ``sinks.jdbc_upsert``).  A batch that is replayed calls them
-    again with the same rows, so they must replace rows by key.
-    With ``stop_at_rejected`` a message that fails decoding stops the job before its batch is written.
+    ``write_clicks(clicks, batch_id)`` and ``write_totals(totals, batch_id)`` bring a batch to other stores:
+    its click-log rows, and one row per link it touched, with the link's new totals and maps as JSON text (see
+    ``sinks.jdbc_upsert``).  A batch that is replayed calls them again with the same rows, so they must replace rows by key.
+    New totals are worked out from all cells of the touched links, so ``write_totals`` makes a batch read the cells table.
+    ``on_stage(stage, batch_id)`` is called when a batch of counts has written its ``"cells"`` and its ``"totals"``.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, totals_text: DataFrame | None = None,
                  click_time: str = "event",
                  on_stage: Callable[[str, int], None] | None = None,
-                 close_after_seconds: int = CLOSE_AFTER_SECONDS,
                  write_clicks: Callable[[DataFrame, int], None] | None = None,
                  write_totals: Callable[[DataFrame, int], None] | None = None,
-                 stop_at_rejected: bool = False) -> None:
+                 stop_at_rejected: bool = False, files_per_day: int = 1) -> None:
         if click_time not in CLICK_TIMES:
             raise ValueError(f"click_time must be one of {CLICK_TIMES}")
         self.spark = spark
@@ -104,224 +82,92 @@ class ClickStreamJob:
         self.totals_text = totals_text
         self.click_time = click_time
         self.on_stage = on_stage or (lambda stage, batch_id: None)
-        self.close_after_seconds = int(close_after_seconds)
         self.write_clicks = write_clicks
         self.write_totals = write_totals
         self.stop_at_rejected = stop_at_rejected
+        self.files_per_day = files_per_day
+        self.log_root, self.cells_root, self.base_root = (f"{self.root}/{name}" for name in ("messages", "cells", "first_totals"))
 
-    # ------------------------------------------------------------ locations
-    @property
-    def click_log_root(self) -> str:
-        return f"{self.root}/click_log"
-
-    @property
-    def quarantine_root(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def cells_root(self) -> str:
-        return f"{self.root}/cells"
-
-    @property
-    def totals_root(self) -> str:
-        return f"{self.root}/totals"
-
-    @property
-    def state_root(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def open_cells_root(self) -> str:
-        return f"{self.root}/open_cells"
-
-    # ----------------------------------------------------------------- setup
+    # ------------------------------------------------------------ streaming
     def prepare(self) -> None:
-        """Write the initial totals (parsed from the existing table, or empty) and state, once.
+        """Write the totals to go on from (parsed from the existing table, or empty), once.
 
         A job that starts again below the same folder goes on from what it wrote the first time: the
         existing table may have been updated from this job's own totals since.
         """
-        if self.is_prepared():
-            return
-        if self.totals_text is not None:
-            base = take_over_totals(self.totals_text, self.root)
-        else:
-            base = self.spark.createDataFrame([], TOTALS_SCHEMA)
-        write_table(base, version_path(self.totals_root, BASE_VERSION))
-        base = read_table(self.spark, version_path(self.totals_root, BASE_VERSION), TOTALS_COLUMNS)
-        write_table(compact_ledger(ledger_from_totals(base)), version_path(self.state_root, BASE_VERSION))
-        write_table(self.spark.createDataFrame([], CELL_SCHEMA), version_path(self.open_cells_root, BASE_VERSION))
-
-    def is_prepared(self) -> bool:
-        """Whether the initial state is complete; its last table is the open cells."""
         try:
-            self.spark.read.parquet(version_path(self.open_cells_root, BASE_VERSION))
+            self.spark.read.parquet(self.base_root)
         except AnalysisException:
-            return False
-        return True
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        """The streaming part of the plan: position deduplication (and the processing stamp)."""
-        deduped = messages.dropDuplicates(POSITION)
-        if self.click_time == "processing":
-            deduped = deduped.withColumn("processed_at", F.date_trunc("millisecond", F.current_timestamp()))
-        return deduped
+            base = self.spark.createDataFrame([], TOTALS_SCHEMA) if self.totals_text is None else take_over_totals(self.totals_text, self.root)
+            write_table(base, self.base_root)
+
+    def logged_rows(self, messages: DataFrame) -> DataFrame:
+        """Click-log and quarantine rows of a message stream, each position once."""
+        processed = F.date_trunc("millisecond", F.current_timestamp()) if self.click_time == "processing" else None
+        rows = classified_rows(first_seen(messages.select(*MESSAGE_SCHEMA.names)), click_time=processed)
+        if self.stop_at_rejected:
+            rows = rows.withColumn("reason", F.when(F.col("reason").isNotNull(), rejection_error().cast("string")))
+        rows = rows.withColumn("day", utc_day(F.coalesce("timestamp", "event_ts"))).select(*LOG_SCHEMA.names)
+        return rows.repartition("kind", "day", F.pmod("topic_offset", F.lit(self.files_per_day)))
+
+    def queries(self, messages: DataFrame, checkpoint: str, trigger: dict):
+        """The job's queries in the order in which rows pass through them, each started when it is asked for."""
+        log = self.logged_rows(messages).writeStream.format("parquet").partitionBy("kind", "day").option("path", self.log_root)
+        yield log.option("checkpointLocation", f"{checkpoint}/log").trigger(**trigger).start()
+        clicks = self.spark.readStream.schema(LOG_SCHEMA).parquet(self.log_root).where("kind = 'click'")
+        cells = cells_from_clicks(clicks, time_col="timestamp").writeStream.outputMode("update").foreachBatch(self.write_cells)
+        yield cells.option("checkpointLocation", f"{checkpoint}/cells").trigger(**trigger).start()
+        if self.write_clicks:
+            copies = clicks.select(*CLICK_LOG_COLUMNS).writeStream.foreachBatch(self.write_clicks)
+            yield copies.option("checkpointLocation", f"{checkpoint}/clicks").trigger(**trigger).start()
 
-    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
-              query_name: str | None = None) -> StreamingQuery:
-        """Start the query; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+        """Start all queries; they run until they are stopped."""
         self.prepare()
-        writer = (self.plan(messages).writeStream
-                  .foreachBatch(self.process_batch)
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(**(trigger or {"processingTime": "10 seconds"})))
-        if query_name:
-            writer = writer.queryName(query_name)
-        return writer.start()
-
-    # ------------------------------------------------------------ per batch
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write all outputs of one micro-batch; safe to run again for the same batch."""
-        decoded = decode_messages(batch).persist()
-        try:
-            rejected = decoded.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-            if self.stop_at_rejected and (bad := rejected.orderBy(*POSITION).first()):
-                raise ValueError(f"rejected click message at {bad.topic_partition}:{bad.topic_offset} ({bad.reason})")
-            write_batch(rejected, self.quarantine_root, batch_id)
-            self.on_stage("quarantine", batch_id)
+        return list(self.queries(messages, checkpoint, trigger or LIVE_TRIGGER))
 
-            accepted = decoded.where(F.col("reason").isNull())
-            stamp = F.col("processed_at") if self.click_time == "processing" else None
-            keep = ["event_ts", *MESSAGE_FIELDS] + (["processed_at"] if stamp is not None else [])
-            clicks = enrich(accepted.select(*POSITION, *keep), click_time=stamp)
-            write_batch(clicks, self.click_log_root, batch_id)
-            self.on_stage("click_log", batch_id)
-        finally:
-            decoded.unpersist()
+    def run_available(self, messages: DataFrame, checkpoint: str) -> None:
+        """Process all messages there are, then return."""
+        self.prepare()
+        for query in self.queries(messages, checkpoint, {"availableNow": True}):
+            query.awaitTermination()
 
-        # The window stage reads the rows just logged: one enrichment feeds both outputs.
-        logged = read_table(self.spark, batch_path(self.click_log_root, batch_id))
-        if self.write_clicks:
-            self.write_clicks(logged.select(*CLICK_LOG_COLUMNS), batch_id)
-        cells = cells_from_clicks(logged.select("short_id", "timestamp", "country", "referer"),
-                                  time_col="timestamp")
-        write_batch(cells, self.cells_root, batch_id)
+    def write_cells(self, changed: DataFrame, batch_id: int) -> None:
+        """Write the cells that a batch changed, with their new counts; safe to run again for the same batch."""
+        write_batch(changed, self.cells_root, batch_id)
         self.on_stage("cells", batch_id)
-
-        self._write_totals(batch_id)
         if self.write_totals:
-            touched = logged.select("short_id").distinct()
-            self.write_totals(totals_to_json(self.totals(batch_id).join(touched, "short_id", "left_semi")), batch_id)
+            written = self.spark.read.parquet(self.cells_root).where(F.col("batch_id") == batch_id)
+            self.write_totals(totals_to_json(self.totals(written.select("short_id").distinct())), batch_id)
         self.on_stage("totals", batch_id)
 
-    def _cells_upto(self, batch_id: int) -> DataFrame:
-        cells = self.spark.read.parquet(self.cells_root)
-        return cells.where(F.col("batch_id") <= batch_id).drop("batch_id")
-
-    def _newest_window(self, cells: DataFrame) -> int | None:
-        """Start of the newest window in ``cells``, in microseconds (None when empty)."""
-        return cells.agg(F.max(F.unix_micros("window_start")).alias("m")).first().m
-
-    def _write_totals(self, batch_id: int) -> None:
-        spark = self.spark
-        previous_version = BASE_VERSION if batch_id == 0 else batch_id - 1
-        previous = read_table(spark, version_path(self.totals_root, previous_version), TOTALS_COLUMNS)
-        state = read_table(spark, version_path(self.state_root, previous_version))
-        open_cells = read_table(spark, version_path(self.open_cells_root, previous_version), CELL_KEYS + ["n"])
-        new = read_table(spark, batch_path(self.cells_root, batch_id), CELL_KEYS + ["n"])
-
-        # The horizon is derived from stored tables only, so a replayed batch sees the same one.
-        lag = self.close_after_seconds * 1_000_000
-        window_micros = F.unix_micros("window_start")
-        newest_before = self._newest_window(open_cells)
-        late_mark = F.lit(newest_before - lag) if newest_before is not None else F.lit(None).cast("long")
-        seen = new.agg(F.max(window_micros).alias("newest"),
-                       F.count(F.when(window_micros < late_mark, 1)).alias("late")).first()
-        newest_now = max([t for t in (newest_before, seen.newest) if t is not None], default=None)
-        if newest_now is None:
-            write_table(state, version_path(self.state_root, batch_id))
-            write_table(open_cells, version_path(self.open_cells_root, batch_id))
-            write_table(previous, version_path(self.totals_root, batch_id))
-            return
-        horizon = newest_now - lag
-
-        touched = new.select("short_id").distinct()
-        late = new.where(window_micros < late_mark) if seen.late else None
-
-        cells = open_cells.unionByName(new).groupBy(*CELL_KEYS).agg(F.sum("n").alias("n"))
-        if late is not None:
-            late_links = late.select("short_id").distinct()
-            cells = cells.join(late_links, "short_id", "left_anti")
-        closing = window_micros < F.lit(horizon)
-        moving = cells.where(closing)
-        moved_links = moving.select("short_id").distinct()
-        folded = compact_ledger(state.join(moved_links, "short_id", "left_semi")
-                                .unionByName(ledger_from_cells(moving)))
-        changed = moved_links
-        new_state = [folded]
-        new_open = [cells.where(~closing)]
-        if late is not None:
-            base = read_table(spark, version_path(self.totals_root, BASE_VERSION), TOTALS_COLUMNS)
-            history = (self._cells_upto(batch_id).join(late_links, "short_id", "left_semi")
-                       .groupBy(*CELL_KEYS).agg(F.sum("n").alias("n")))
-            new_state.append(compact_ledger(
-                ledger_from_totals(base.join(late_links, "short_id", "left_semi"))
-                .unionByName(ledger_from_cells(history.where(closing)))))
-            new_open.append(history.where(~closing))
-            changed = changed.unionByName(late_links).distinct()
-        kept_state = state.join(changed, "short_id", "left_anti")
-        for part in new_state:
-            kept_state = kept_state.unionByName(part)
-        merged_open = new_open[0]
-        for part in new_open[1:]:
-            merged_open = merged_open.unionByName(part)
-        write_table(kept_state, version_path(self.state_root, batch_id))
-        write_table(merged_open, version_path(self.open_cells_root, batch_id))
-
-        state = read_table(spark, version_path(self.state_root, batch_id)).join(touched, "short_id", "left_semi")
-        open_cells = read_table(spark, version_path(self.open_cells_root, batch_id)).join(
-            touched, "short_id", "left_semi")
-        recomputed = totals_from_ledger(state.unionByName(ledger_from_cells(open_cells)))
-        kept = previous.join(touched, "short_id", "left_anti")
-        write_table(kept.unionByName(recomputed.select(*TOTALS_COLUMNS)),
-                    version_path(self.totals_root, batch_id))
-
     # --------------------------------------------------------------- reads
     def click_log(self) -> DataFrame:
         """Every logged click, in click-log column order."""
-        return read_table(self.spark, self.click_log_root, CLICK_LOG_COLUMNS)
+        return read_click_log(self.spark, self.log_root)
 
     def quarantine(self) -> DataFrame:
-        return read_table(self.spark, self.quarantine_root, QUARANTINE_COLUMNS)
+        """The rejected messages with their reason."""
+        return read_quarantine(self.spark, self.log_root).select(*QUARANTINE_COLUMNS)
 
-    def window_aggregates(self) -> DataFrame:
-        """Window aggregates over every batch so far: fragments of a window add up first."""
-        cells = (self.spark.read.parquet(self.cells_root).drop("batch_id")
-                 .groupBy("short_id", "window_start", "dim", "key").agg(F.sum("n").alias("n")))
-        return window_histograms(cells)
+    def cells(self, links: DataFrame | None = None) -> DataFrame:
+        """The newest count of each cell, of all links or of ``links`` (column ``short_id``); counts only grow."""
+        cells = self.spark.read.parquet(self.cells_root)
+        cells = cells.join(links, "short_id", "left_semi") if links else cells
+        return cells.groupBy(*CELL_KEYS).agg(F.max("n").alias("n"))
 
-    def totals(self, batch_id: int | None) -> DataFrame:
-        """The totals after ``batch_id`` (the initial totals for ``None``)."""
-        version = BASE_VERSION if batch_id is None else batch_id
-        return read_table(self.spark, version_path(self.totals_root, version), TOTALS_COLUMNS)
+    def window_aggregates(self) -> DataFrame:
+        """Window aggregates over all clicks so far."""
+        return window_histograms(self.cells())
 
-    def latest_batch_id(self) -> int | None:
-        """The newest batch whose totals were written (one small aggregate over folder names)."""
-        versions = self.spark.read.parquet(self.totals_root).select(F.col("version").cast("string").alias("v"))
-        row = versions.where(F.col("v") != BASE_VERSION).agg(F.max(F.col("v").cast("int")).alias("m")).first()
-        return None if row is None or row.m is None else int(row.m)
+    def totals(self, links: DataFrame | None = None) -> DataFrame:
+        """The running totals of all links, or of ``links``."""
+        base = read_table(self.spark, self.base_root, TOTALS_COLUMNS)
+        return totals_from_cells(self.cells(links), previous=base.join(links, "short_id", "left_semi") if links else base)
 
     def state_size(self) -> DataFrame:
-        """Per link, the map keys in the folded state and the cells of windows that are still open."""
-        latest = self.latest_batch_id()
-        version = BASE_VERSION if latest is None else latest
-        folded = read_table(self.spark, version_path(self.state_root, version)).select(
-            "short_id", F.col("dim").isNotNull().cast("int").alias("folded"), F.lit(0).alias("open"))
-        cells = read_table(self.spark, version_path(self.open_cells_root, version)).select(
-            "short_id", F.lit(0).alias("folded"), F.lit(1).alias("open"))
-        return folded.unionByName(cells).groupBy("short_id").agg(
-            F.sum("folded").alias("folded_keys"), F.sum("open").alias("open_cells"))
-
-    def latest_totals(self) -> DataFrame:
-        """The current running totals."""
-        return self.totals(self.latest_batch_id())
+        """Per link, the map keys of the totals that the job started from and the cells counted since."""
+        base = read_table(self.spark, self.base_root, TOTALS_COLUMNS).select(
+            "short_id", (F.size("countries") + F.size("referers")).cast("long").alias("folded"), F.lit(0).alias("open"))
+        cells = self.cells().select("short_id", F.lit(0).cast("long").alias("folded"), F.lit(1).alias("open"))
+        return base.unionByName(cells).groupBy("short_id").agg(F.sum("folded").alias("folded_keys"), F.sum("open").alias("open_cells"))

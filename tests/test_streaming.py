@@ -11,8 +11,10 @@ from linkpulse import jobs
 from linkpulse.operators.messages import at_ingest_time
 from linkpulse.operators.windows import window_aggregates, window_aggregates_json
 from linkpulse.schemas import MESSAGE_SCHEMA
-from linkpulse.sinks import read_upserted, write_batch
+from linkpulse.sinks import read_upserted, upsert_batch
+from linkpulse.sinks.tables import staged_rows
 from linkpulse.streaming import ClickStreamJob, run, start_event_time_windows
+from linkpulse.streaming.first_seen import first_seen
 
 
 class InjectedFailure(RuntimeError):
@@ -27,9 +29,8 @@ def _run_chunks(spark, job, source, checkpoint, table, chunks):
         pq.write_table(table.slice(bounds[k], bounds[k + 1] - bounds[k]), f"{source}/part-{k:03d}.parquet")
         stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
         while True:
-            query = job.start(stream, checkpoint, trigger={"availableNow": True})
             try:
-                query.awaitTermination()
+                job.run_available(stream, checkpoint)
                 break
             except Exception as error:
                 if "InjectedFailure" not in str(error):
@@ -49,8 +50,8 @@ def streamed(spark, data_dir, tmp_path_factory):
     failed = set()
 
     def fail_once(stage, batch_id):
-        # Stop the job between the click-log write and the totals write of batch 1, once.
-        if stage == "click_log" and batch_id == 1 and batch_id not in failed:
+        # Stop the job after the second batch of counts is written but before it is committed, once.
+        if stage == "cells" and batch_id == 1 and batch_id not in failed:
             failed.add(batch_id)
             raise InjectedFailure("stopping between the two writes")
 
@@ -64,23 +65,56 @@ def streamed(spark, data_dir, tmp_path_factory):
 def test_totals_equal_the_batch_merge(spark, streamed, tmp_path):
     tables, job = streamed
     want = _totals(jobs.totals_takeover_merge(spark, tables))
-    assert _totals(job.latest_totals()) == want
+    assert _totals(job.totals()) == want
 
 
 def test_state_holds_every_key_of_the_totals(streamed):
     _, job = streamed
     sizes = {r.short_id: r.folded_keys + r.open_cells for r in job.state_size().collect()}
-    totals = _totals(job.latest_totals())
+    totals = _totals(job.totals())
     assert sizes.keys() == totals.keys()
     assert all(sizes[link] >= len(countries) + len(referers) for link, (_, countries, referers) in totals.items())
 
 
 def test_newest_staged_row_replaces_the_stored_one(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(r, "short_id string, count long")
-    for batch_id, staged in enumerate((rows(("a", 2), ("c", 1)), rows(("a", 3)))):
-        write_batch(staged, str(tmp_path / "table"), batch_id)
-    got = read_upserted(rows(("a", 1), ("b", 7)), str(tmp_path / "table"))
-    assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 7), ("c", 1)]
+    table, got = str(tmp_path / "table"), []
+    for batch_id, staged in enumerate((rows(("a", 2), ("c", 1)), rows(("a", 3)), rows(("c", 5)))):
+        for _ in range(2):  # a replayed batch changes nothing
+            upsert_batch(staged, table, batch_id, compact_every=2)
+        got.append(sorted(map(tuple, read_upserted(rows(("a", 1), ("b", 7)), table).collect())))
+    assert got == [[("a", 2), ("b", 7), ("c", 1)], [("a", 3), ("b", 7), ("c", 1)], [("a", 3), ("b", 7), ("c", 5)]]
+    compacted = staged_rows(spark, table).groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, compacted)) == [(0, 1), (1, 1), (2, 1)]
+
+
+def test_positions_pass_once_and_share_their_state(spark, tmp_path):
+    # Made-up clicks; the last chunk repeats old positions, one of them twice, beside a new one.
+    source, checkpoint, out = (str(tmp_path / name) for name in ("source", "checkpoint", "out"))
+    for offsets in ([*range(100), 40_000], range(100, 900), [5, 40_000, 40_000, 899, 900]):
+        rows = [(0, k, dt.datetime(2026, 3, 2), None, f"{k}") for k in offsets]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        seen = first_seen(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source))
+        seen.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out, format="parquet").awaitTermination()
+    got = spark.read.parquet(out)
+    assert sorted((r.topic_offset, r.value) for r in got.collect()) == [(k, str(k)) for k in [*range(901), 40_000]]
+    assert spark.read.format("statestore").load(checkpoint).count() == 2
+
+
+def test_processing_time_gives_the_clicks_of_a_batch_one_window(spark, tmp_path):
+    source, started = str(tmp_path / "source"), dt.datetime.now()
+    job = ClickStreamJob(spark, str(tmp_path / "out"), click_time="processing")
+    for first in (0, 10):
+        rows = [(0, first + k, dt.datetime(2020, 1, 1), None, '{"short_id":"a","referer":"r%d"}' % (k % 2)) for k in range(10)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        job.run_available(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"))
+    clicks = job.click_log().groupBy("timestamp").agg(F.count("*").alias("n")).orderBy("timestamp").collect()
+    assert [r.n for r in clicks] == [10, 10]
+    assert all(started - dt.timedelta(seconds=1) <= r.timestamp <= dt.datetime.now() and r.timestamp.microsecond % 1000 == 0 for r in clicks)
+    windows = {r.timestamp.replace(microsecond=0, second=r.timestamp.second // 10 * 10) for r in clicks}
+    assert {r.window_start for r in job.window_aggregates().collect()} == windows
+    total = job.totals().collect()[0]
+    assert total["count"] == 20 and total.referers == ({"r0": 5, "r1": 5} if len(windows) == 2 else {"r0": 10, "r1": 10})
 
 
 def test_ingest_time_replaces_event_time_once_per_position(spark):
@@ -132,23 +166,6 @@ def test_event_time_windows_drop_late_rows(spark, tmp_path):
     assert got == {(0, 3), (10, 1), (20, 2)}
 
 
-@pytest.mark.parametrize("close_after", [0, 30 * 24 * 3600])
-def test_totals_do_not_depend_on_when_windows_close(spark, data_dir, tmp_path, close_after):
-    # 0: every window closes once a newer one is seen, so late fragments rebuild
-    # their links from history; 30 days: no window ever closes.
-    tables = f"{data_dir}/odd"
-    source = tmp_path / "source"
-    source.mkdir()
-    job = ClickStreamJob(spark, str(tmp_path / "out"), totals_text=jobs.snapshot(spark, tables),
-                         close_after_seconds=close_after)
-    table = pq.read_table(f"{tables}/click_messages.parquet")
-    _run_chunks(spark, job, str(source), str(tmp_path / "checkpoint"), table, chunks=3)
-    assert _totals(job.latest_totals()) == _totals(jobs.totals_takeover_merge(spark, tables))
-    state = job.spark.read.parquet(job.state_root)
-    open_cells = job.spark.read.parquet(job.open_cells_root)
-    assert state.count() > 0 and open_cells.count() > 0
-
-
 def test_restart_goes_on_from_its_own_totals(spark, tmp_path):
     # Made-up clicks.  Between the runs the stored table is updated from the job's own totals.
     source = str(tmp_path / "source")
@@ -158,9 +175,8 @@ def test_restart_goes_on_from_its_own_totals(spark, tmp_path):
         rows = [(0, k, dt.datetime(2026, 3, 2, 12, 0, 30 - k), None, '{"short_id":"a"}') for k in range(first, last)]
         spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
         job = ClickStreamJob(spark, str(tmp_path / "out"), totals_text=stored(count))
-        job.start(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"),
-                  trigger={"availableNow": True}).awaitTermination()
-        return [r["count"] for r in job.latest_totals().collect()]
+        job.run_available(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"))
+        return [r["count"] for r in job.totals().collect()]
 
     assert run(0, 2, 10) == [12]
     assert run(2, 3, 12) == [13]
@@ -184,8 +200,7 @@ def test_other_stores_get_the_clicks_and_totals_of_each_batch(spark, tmp_path):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
         for _ in range(2):
             try:
-                job.start(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"),
-                          trigger={"availableNow": True}).awaitTermination()
+                job.run_available(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"))
             except Exception as error:
                 assert "InjectedFailure" in str(error)
     assert seen == [0, 0, 1]

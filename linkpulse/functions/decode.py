@@ -67,7 +67,8 @@ def number_text(value: Column, name: str, parsed: Column) -> Column:
     """
     after_name = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*|")'), F.lit(1))
     spelled = F.try_element_at(after_name, F.lit(-1))
-    rendered = parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    # Most values have no full stop, which is quicker to see than that a pattern does not match.
+    rendered = parsed.contains(".") & parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
     return F.when(rendered & (spelled.try_cast("double") == parsed.try_cast("double")), spelled).otherwise(parsed)
 
 

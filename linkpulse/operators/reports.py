@@ -339,14 +339,26 @@ def click_history_dedup(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def visitor_sessions(messages: DataFrame, pause: str = "30 minutes") -> DataFrame:
-    """Each address's clicks over all links, cut into visits by pauses longer than ``pause``."""
-    clicks = accepted_messages(messages, ["event_ts", "short_id", "ip_address"]).where("ip_address is not null")
-    # A session window ends before the next click at its very end; one microsecond more lets an exact pause continue the visit.
-    visits = clicks.groupBy("ip_address", F.session_window("event_ts", f"{pause} 1 microsecond")).agg(
-        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-        F.count("*").alias("clicks"), F.size(F.collect_set("short_id")).cast("long").alias("links"))
-    return visits.drop("session_window")
+def visitor_sessions(messages: DataFrame, pause: str = "30 minutes", bucket_seconds: int = 3600) -> DataFrame:
+    """Each address's clicks over all links, cut into visits by pauses longer than ``pause``.
+
+    Visits are first cut inside each (address, hour), so a busy address is never sorted in one task; then the
+    pieces of an address, few per hour, are joined where no pause lies between them.
+    """
+    clicks = accepted_rows(messages, ["event_ts", "short_id", "ip_address"]).where("ip_address is not null").withColumn(
+        "bucket", floor_micros(F.col("event_ts"), bucket_seconds * MICROS_PER_SECOND))
+    clicks = distinct_positions(clicks, ["ip_address", "bucket"])
+    longest = F.expr(f"interval {pause}")
+    in_bucket = Window.partitionBy("ip_address", "bucket").orderBy("event_ts")
+    starts = F.coalesce(F.col("event_ts") > F.lag("event_ts").over(in_bucket) + longest, F.lit(False)).cast("int")
+    pieces = clicks.withColumn("starts", starts).withColumn("piece", F.sum("starts").over(in_bucket)).groupBy("ip_address", "bucket", "piece").agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count("*").alias("clicks"), F.collect_set("short_id").alias("links"))
+    of_address = Window.partitionBy("ip_address").orderBy("first")
+    pieces = pieces.withColumn("starts", F.coalesce(F.col("first") > F.lag("last").over(of_address) + longest, F.lit(True)).cast("int"))
+    visits = pieces.withColumn("visit", F.sum("starts").over(of_address)).groupBy("ip_address", "visit").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("clicks").alias("clicks"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("links")))).cast("long").alias("links"))
+    return visits.drop("visit")
 
 
 def url_parameter(url: Column, name: str) -> Column:

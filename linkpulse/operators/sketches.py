@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.operators.messages import accepted_messages, accepted_rows
@@ -45,7 +45,7 @@ def approx_distinct_referers_per_link(messages: DataFrame, lg_k: int = 12) -> Da
 
 
 def approx_top_referers(messages: DataFrame, report_share: float = 0.0075,
-                        max_tracked: int = 10_000) -> DataFrame:
+                        max_tracked: int = 10_000, groups: int = 32) -> DataFrame:
     """Heavy-hitter referers over all accepted clicks, with estimated click counts.
 
     A referer is reported when its estimated count reaches ``report_share`` of
@@ -56,10 +56,12 @@ def approx_top_referers(messages: DataFrame, report_share: float = 0.0075,
     # No more than 1 / report_share referers can reach that share; twice as many leaves room for the error.
     max_reported = math.ceil(2 / report_share)
     clicks = accepted_messages(messages, ["referer"])
-    sketch = clicks.agg(
-        F.count(F.lit(1)).alias("total"),
+    # All clicks of a referer are in one group, so groups need no merging; their clicks add up to the total.
+    sketch = clicks.groupBy(F.pmod(F.xxhash64("referer"), F.lit(groups))).agg(
+        F.count(F.lit(1)).alias("clicks"),
         F.expr(f"approx_top_k(referer, {int(max_reported)}, {max(int(max_tracked), max_reported)})").alias("top"))
-    items = sketch.select("total", F.explode("top").alias("item"))
+    total = F.sum("clicks").over(Window.partitionBy())
+    items = sketch.select(total.alias("total"), "top").select("total", F.explode("top").alias("item"))
     return (items.where(F.col("item.item").isNotNull()
                         & (F.col("item.count") >= F.col("total") * F.lit(report_share)))
             .select(F.col("item.item").alias("referer"), F.col("item.count").cast("long").alias("clicks")))

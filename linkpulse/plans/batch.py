@@ -15,6 +15,7 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from linkpulse.functions.time import utc_day
 from linkpulse.functions.ids import click_id_from_position
@@ -22,7 +23,7 @@ from linkpulse.operators.clicks import CLICK_LOG_COLUMNS, DEFAULT_COUNTRY, enric
 from linkpulse.operators.messages import POSITION, accepted_rows, decode_messages, distinct_positions
 from linkpulse.operators.totals import invalid_totals_rows, load_totals, totals_from_cells, totals_to_json
 from linkpulse.operators.windows import cells_from_clicks, window_cells, window_histograms
-from linkpulse.schemas import MESSAGE_FIELDS
+from linkpulse.schemas import MESSAGE_FIELDS, TOTALS_SCHEMA
 from linkpulse.sinks.tables import read_table, replace_upsert, version_path, write_click_log, write_table
 
 QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "event_ts", "value", "reason"]
@@ -166,11 +167,13 @@ def run_weekly_backfills(spark: SparkSession, clicks: DataFrame, out_root: str)
     """
     path = f"{out_root}/click_log"
     write_click_log(clicks.distinct(), path)
-    log = read_table(spark, path)
+    log = spark.read.schema(StructType([*clicks.schema, StructField("day", DateType())])).parquet(path)
     weeks = [r[0] for r in log.select(F.trunc("day", "week")).distinct().collect()]
     for monday in weeks:
         totals = backfill_days(log, monday, monday + _dt.timedelta(days=6))
         write_table(totals, f"{out_root}/weeks/first_day={monday}")
+    if not weeks:
+        return spark.createDataFrame([], StructType([StructField("first_day", DateType()), *TOTALS_SCHEMA]))
     return read_table(spark, f"{out_root}/weeks", ["first_day", *TOTALS_COLUMNS])
 
 

@@ -30,9 +30,10 @@ def write_click_log(clicks: DataFrame, path: str) -> None:
     """Write enriched clicks, partitioned by UTC day of the click time.
 
     Null fields are written as nulls.  The day partitions let later jobs read
-    only the days they need.
+    only the days they need.  Rows of a day meet in few tasks, so a day is few files; the planner splits large days.
     """
-    write_table(clicks.withColumn("day", utc_day(F.col("timestamp"))), path, ["day"])
+    days = clicks.withColumn("day", utc_day(F.col("timestamp")))
+    write_table(days.hint("rebalance", F.col("day")), path, ["day"])
 
 
 def batch_path(root: str, batch_id: int) -> str:

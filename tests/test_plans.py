@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import model
 from linkpulse import jobs
 from linkpulse.functions.ids import CLICK_ID_NAMESPACE
+from linkpulse.operators.reports import visitor_sessions
 from linkpulse.operators.totals import totals_to_json
 from linkpulse.plans import batch
 from linkpulse.schemas import MESSAGE_SCHEMA
@@ -154,3 +155,25 @@ def test_a_cluster_needs_a_shared_folder():
                             sparkContext=SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(unset)
+
+
+def test_forwarded_addresses_equal_the_model(spark, odd):
+    got = {(r.topic_partition, r.topic_offset): r.x_forwarded_for for r in jobs.enrich_forwarded_for(spark, odd).collect()}
+    rows = model.accepted(pq.read_table(f"{odd}/click_messages.parquet").to_pylist())
+    assert got == {(c["topic_partition"], c["topic_offset"]): c["x_forwarded_for"] for c in rows}
+    assert any(got.values()) and not all(got.values())
+
+
+def test_empty_click_history_gives_no_weeks(spark, odd, scratch):
+    weeks = batch.run_weekly_backfills(spark, jobs.history(spark, odd).where("false"), scratch)
+    assert weeks.collect() == [] and weeks.columns == ["first_day", *batch.TOTALS_COLUMNS]
+
+
+def test_a_visit_ends_after_more_than_the_pause(spark):
+    # Made-up clicks of one address; the pauses last 30 minutes, then a microsecond longer, then cross several hours of clicks.
+    start, pause = dt.datetime(2026, 3, 2, 10, 50), dt.timedelta(minutes=30)
+    times = [start, start + pause, start + 2 * pause + dt.timedelta(microseconds=1)]
+    times += [times[-1] + k * dt.timedelta(minutes=29) for k in range(1, 9)]
+    rows = [(0, k, t, None, '{"short_id":"%s","ip_address":"192.0.2.1"}' % "ab"[k % 2]) for k, t in enumerate(times)]
+    visits = visitor_sessions(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("session_start").collect()
+    assert [(r.session_start, r.session_end, r.clicks, r.links) for r in visits] == [(times[0], times[1], 2, 2), (times[2], times[-1], 9, 2)]

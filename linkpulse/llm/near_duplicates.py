@@ -202,9 +202,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         undecided = undecided.where("lo < hi and (rows > 2 or salts > 1)").select("member")
         members = stored(members.join(undecided, "member", "left_semi"), "near-duplicate-members")
 
-    members = members.join(summaries.select("doc_id", "parity"), "doc_id").select("member", "component", F.struct(*row_names, "parity").alias("d"))
-    one, two = (members.select("member", F.col("d").alias(d), F.col("component").alias(c)) for d, c in (("one", "c1"), ("two", "c2")))
-    missed = one.join(two, "member").where("c1 < c2").where(
+    # Documents with a passage in common share many members; they are paired at the first of each run of shared ones.
+    before = F.lag("member").over(W.partitionBy("doc_id").orderBy("at"))
+    members = members.withColumn("before", before).join(summaries.select("doc_id", "parity"), "doc_id")
+    members = members.select("member", "component", "before", F.struct(*row_names, "parity").alias("d"))
+    one, two = (members.select("member", F.col("d").alias(d), F.col("component").alias(c), F.col("before").alias(b))
+                for d, c, b in (("one", "c1", "b1"), ("two", "c2", "b2")))
+    missed = one.join(two, "member").where("c1 < c2 and (b1 is null or b2 is null or b1 <> b2)").where(
         may_be_similar("one", "two", percent) & few_apart("one", "two", percent)).select(*pair("one", "two")).distinct()
     missed = stored(missed.join(met, ["a", "b"], "left_anti"), "near-duplicate-pairs")
     more = similar_pairs(missed, summaries, docs, shingle, percent)

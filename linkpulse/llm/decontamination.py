@@ -1,13 +1,14 @@
 """Find benchmark text inside documents with one Aho-Corasick pass over their words.
 
 Both sides are lower-cased (A-Z) and cut into runs of digits, letters a-z and
-non-ASCII characters.  Every run of ``window`` words of a benchmark item is a
-pattern; an item with fewer words is one pattern as a whole.
+non-ASCII characters.  What counts are runs of ``window`` words of a benchmark item; an
+item with fewer words counts as a whole.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -26,18 +27,29 @@ FOUND = "n_words long, ranges array<struct<first:int,last:int,start:int,end:int>
 
 
 class Matcher:
-    """The patterns of some benchmark items, as sequences of word numbers."""
+    """Finds runs of ``window`` words of some benchmark items with a single automaton.
+
+    Its patterns are the items cut into pieces of half a window, one after the other: every window holds a whole
+    piece.  Where a piece occurs, the text is compared with the item to both sides.  The automaton thus has about one state per
+    word of the benchmark, not one per word of every window.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int) -> None:
         self.numbers: dict[bytes, int] = {}
-        patterns: dict[tuple[int, ...], set[str]] = {}
+        self.window, self.items = window, []
+        owners: dict[bytes, list[str]] = {}
         for item, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text)]
-            for at in range(max(len(words) - window, 0) + 1 if words else 0):
-                patterns.setdefault(tuple(words[at:at + window]), set()).add(item)
+            owners.setdefault(b" ".join(normal_words(text)), []).append(item)
+        pieces: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for text, names in owners.items():
+            words = array("i", [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.split()])
+            length = (window + 1) // 2 if len(words) >= window else len(words)
+            for at in range(0, len(words) - length + 1, length) if words else []:
+                pieces.setdefault(tuple(words[at:at + length]), []).append((len(self.items), at))
+            self.items.append((words, names))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for pattern, owners in patterns.items():
-            self.automaton.add_word(pattern, (len(pattern), owners))
+        for piece, places in pieces.items():
+            self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
 
     def find(self, text: str | None) -> tuple[int, list[dict], list[str]]:
@@ -45,14 +57,28 @@ class Matcher:
         words = normal_words(text)
         if not words or not self.numbers:
             return len(words), [], []
-        number, ranges, items = self.numbers.get, [], set()
-        for last, (length, owners) in self.automaton.iter(tuple([number(w, 0) for w in words])):
-            items |= owners
-            first = last - length + 1
-            while ranges and ranges[-1][0] >= first:
-                ranges.pop()
+        number = self.numbers.get
+        words = tuple([number(w, 0) for w in words])
+        compared, found, items = {}, [], set()  # how far the text was compared with an item at one alignment
+        for last, (length, places) in self.automaton.iter(words):
+            for item, at in places:
+                alignment = item, last - at
+                if compared.get(alignment, -1) >= last:
+                    continue
+                of_item, names = self.items[item]
+                first, end, shift = last - length + 1, last + 1, at + length - 1 - last
+                while end < len(words) and end + shift < len(of_item) and words[end] == of_item[end + shift]:
+                    end += 1
+                while first > 0 and first + shift > 0 and words[first - 1] == of_item[first - 1 + shift]:
+                    first -= 1
+                compared[alignment] = end - 1
+                if end - first >= min(self.window, len(of_item)):
+                    found.append((first, end - 1))
+                    items.update(names)
+        ranges: list[tuple[int, int]] = []
+        for first, last in sorted(found):
             if ranges and ranges[-1][1] >= first - 1:
-                first = ranges.pop()[0]
+                first, last = ranges[-1][0], max(last, ranges.pop()[1])
             ranges.append((first, last))
         return len(words), with_offsets(text, ranges), sorted(items)
 
@@ -86,7 +112,7 @@ def find_matches(items: list[tuple[str, str]], window: int, text: Column) -> Col
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20,
-                       max_items_bytes: int = 1_000_000) -> DataFrame:
+                       max_items_bytes: int = 50_000_000) -> DataFrame:
     """Add what of ``benchmark`` (``item_id``, ``text``) occurs in the ``text`` of each document.
 
     New columns: ``n_words``; ``n_hit``, the words inside any match; ``spans``, the
@@ -96,8 +122,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     A null or wordless text has no words and no match; a null or wordless item matches
     nothing; an item without id is listed as an empty string.  Repeated items and rows are kept as
-    they are.  A task holds the patterns of ``max_items_bytes`` of benchmark text; a
-    larger benchmark is matched in several passes, with the same result.
+    they are, however long.  A Python worker holds up to ``max_items_bytes`` of benchmark text and its automaton, about 40 bytes for
+    each of text; a larger benchmark is matched in several passes, with the same result.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

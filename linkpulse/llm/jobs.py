@@ -23,13 +23,18 @@ from linkpulse.llm.storage import stored
 from linkpulse.llm.toxicity import score_toxicity
 from linkpulse.llm.vector_links import link_vectors
 from linkpulse.llm.warc import archive_pages, read_archives
+from linkpulse.session import RECOMMENDED_CONF
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHARDS = 8
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table of the folder.  Sessions that set no limit to the bytes of a Python batch get the recommended one."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, RECOMMENDED_CONF[BATCH_BYTES])
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

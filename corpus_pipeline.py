@@ -20,9 +20,14 @@ from linkpulse.llm.sharding import byte_size
 from linkpulse.llm.storage import stored
 
 
+def beside(docs: DataFrame) -> DataFrame:
+    """What the text operators need of each document, and in ``doc`` the whole row, which their new columns cannot touch."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity models do not reject."""
-    return toxic_documents(docs, read(spark, tables, "labels")).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    return toxic_documents(beside(docs), read(spark, tables, "labels")).where(F.col("score") < TOXIC_FROM).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that do not consist of benchmark text to a twentieth or more."""
-    return mark_contamination(docs, read(spark, tables, "benchmark")).where("not contaminated").select(*docs.columns)
+    return mark_contamination(beside(docs), read(spark, tables, "benchmark")).where("not contaminated").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

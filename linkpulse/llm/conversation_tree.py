@@ -31,10 +31,11 @@ NODE = ["conv_id", "depth"]
 def turn_keys(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row per conversation and depth, from 0, with a 128-bit key of all turns up to there and the words of the last one."""
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    order = W.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    placed = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn("depth", F.row_number().over(order))
-    hashed = placed.select("conv_id", "depth", word_count(F.col("text")).alias("words"), *[
-        F.xxhash64(F.lit(k), "depth", "role", "text").alias(name) for k, name in enumerate(KEY)])
+    # Texts are hashed where they are read, so that only numbers are moved and sorted.
+    hashed = turns.select("conv_id", "turn", word_count(text).alias("words"), *[F.xxhash64(F.lit(k), role, text).alias(name) for k, name in enumerate(KEY)])
+    order = W.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), *KEY)
+    hashed = hashed.withColumn("depth", F.row_number().over(order)).select(
+        "conv_id", "depth", "words", *[F.xxhash64("depth", name).alias(name) for name in KEY])
     roots = conversations.select("conv_id").union(turns.select("conv_id")).distinct().select(
         "conv_id", F.lit(0).alias("depth"), F.lit(0).cast("long").alias("words"), *[F.lit(0).cast("long").alias(name) for name in KEY])
     upto = W.partitionBy("conv_id").orderBy("depth").rowsBetween(W.unboundedPreceding, W.currentRow)
@@ -45,8 +46,8 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> tuple[DataF
     """The nodes of the tree, and the node at which each conversation ends.
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; ``conversations`` holds the ``conv_id`` of all conversations,
-    those without turns included.  Turns are ordered by ``turn``, null first, then by role and text; a null role or
-    text is empty.  Repeated turns are turns like any others.  Conversation ids are whole numbers.
+    those without turns included.  Turns are ordered by ``turn``, null first; those of the same number are in
+    an order that depends on their role and text alone.  A null role or text is empty.  Repeated turns are turns like any others.  Conversation ids are whole numbers.
 
     A node is named by ``conv_id``, the smallest of its conversations, and ``depth``, its number of turns.  Further columns are
     ``parent_conv_id`` (null for the root), ``n_convs`` (conversations that begin with it), ``n_children``, ``n_leaves`` (nodes without
@@ -60,7 +61,8 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> tuple[DataF
     # Equal conversations are walked once, however many there are.
     different = stored(last.groupBy(*KEY).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")), "conversation-classes")
     walked = steps.join(different.select("conv_id", "copies"), "conv_id")
-    nodes = walked.groupBy(*KEY).agg(F.min("conv_id").alias("owner"), F.sum("copies").alias("n_convs"))
+    # Stored, because Spark splits the many rows of a busy node only in a join of two plain tables.
+    nodes = stored(walked.groupBy(*KEY).agg(F.min("conv_id").alias("owner"), F.sum("copies").alias("n_convs")), "conversation-counts")
 
     known = stored(steps.join(different.select("conv_id"), "conv_id").join(nodes, KEY).withColumn(
         "level", F.length(F.bin("n_convs"))).drop(*KEY), "conversation-nodes")
@@ -92,28 +94,31 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> tuple[DataF
     return tree, ends
 
 
-def member_digests(ends: DataFrame) -> DataFrame:
+def member_digests(ends: DataFrame, block: int = 10_000) -> DataFrame:
     """``(conv_id, depth, ends_sha256)``: SHA-256 of the members that end at each node, in order and joined by commas.
 
-    The members of a node are read in order and never held together.
+    Members whose ids fall into the same ``block`` of numbers are sorted and joined first, by as many tasks as there are.  The digest of a node
+    then reads one text per block, in order, and never holds them together.
     """
+    blocks = ends.groupBy(*NODE, F.floor(F.col("member") / block).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("members"))
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, state = None, None
         for batch in batches:
             done = []
-            for conv_id, depth, member in zip(batch["conv_id"], batch["depth"], batch["member"]):
+            for conv_id, depth, members in zip(batch["conv_id"], batch["depth"], batch["members"]):
                 if (conv_id, depth) == node:
-                    state.update(b",%d" % member)
+                    state.update(b"," + members.encode())
                     continue
                 if node:
                     done.append((*node, state.hexdigest()))
-                node, state = (conv_id, depth), hashlib.sha256(b"%d" % member)
+                node, state = (conv_id, depth), hashlib.sha256(members.encode())
             yield pd.DataFrame(done, columns=[*NODE, "ends_sha256"])
         if node:
             yield pd.DataFrame([(*node, state.hexdigest())], columns=[*NODE, "ends_sha256"])
 
-    return ends.repartition(*NODE).sortWithinPartitions(*NODE, "member").mapInPandas(digest, "conv_id long, depth int, ends_sha256 string")
+    return blocks.repartition(*NODE).sortWithinPartitions(*NODE, "block").mapInPandas(digest, "conv_id long, depth int, ends_sha256 string")
 
 
 def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:

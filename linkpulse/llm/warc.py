@@ -23,6 +23,8 @@ from linkpulse.session import scratch_path
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 18
+#: Byte ranges that a task reads one after the other, where there are more ranges than cores.
+RANGES_PER_TASK = 8
 END = b"\r\n\r\n"
 
 RECORD = "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -143,7 +145,9 @@ def read_archives(files: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
     names = [field.split()[0] for field in RECORD.split(", ")]
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start")
     ranges = files.where("bytes > 0").select("path", "bytes", starts)
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(read, RECORD)
+    # The planner merges small partitions unless their number is given; a row here is small, but the bytes it names are not.
+    tasks = max(1, ranges.count() // RANGES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, RECORD)
 
 
 def archive_pages(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100) -> DataFrame:

@@ -15,8 +15,8 @@ from linkpulse.llm.storage import stored
 VALUE_BITS, HASH_BITS = 30, 32
 #: Bits of a place that one pass over the points settles.
 PASS_BITS = 16
-#: Rows of a shard are numbered in this many separate runs.
-RUNS = 256
+#: Rows of a shard are numbered in separate runs of about this many bytes, or rows where these are short.
+RUN_BYTES, RUN_ROWS = 1 << 26, 1 << 18
 
 
 def byte_size(text: Column) -> Column:
@@ -76,7 +76,7 @@ def shard_by_metadata(docs: DataFrame, dimensions: dict[str, Column], target_byt
     value = {n: F.nanvl(c.cast("double"), F.lit(None).cast("double")) for n, c in dimensions.items()}
     size = F.coalesce("size", F.lit(0)).cast("long")
     raw = stored(docs.select("doc_id", size.alias("size"), F.struct(*[value[n].alias(n) for n in names]).alias("meta")), "sharding-points")
-    whole = raw.agg(F.sum("size").alias("size"), *[f(f"meta.{n}").alias(f"{k}_{n}") for n in names for k, f in (("lo", F.min), ("hi", F.max))]).first()
+    whole = raw.agg(F.count("*").alias("rows"), F.sum("size").alias("size"), *[f(f"meta.{n}").alias(f"{k}_{n}") for n in names for k, f in (("lo", F.min), ("hi", F.max))]).first()
     shards = max(1, math.ceil((whole["size"] or 0) / target_bytes))
 
     def places(column) -> Column:
@@ -100,7 +100,8 @@ def shard_by_metadata(docs: DataFrame, dimensions: dict[str, Column], target_byt
         levels.append(spark.createDataFrame(splits, "node int, axis int, at long, right int"))
         leaves = grown
 
-    run = F.pmod(F.xxhash64("doc_id", F.lit("run")), F.lit(RUNS)).alias("run")
+    runs_per_shard = 1 + max((whole["size"] or 0) // RUN_BYTES, whole["rows"] // RUN_ROWS) // shards
+    run = F.pmod(F.xxhash64("doc_id", F.lit("run")), F.lit(runs_per_shard)).alias("run")
     placed = descend(raw.select(run, places(lambda n: F.col(f"meta.{n}")).alias("places")), levels)
     runs = placed.groupBy("node", "run").agg(F.count("*").alias("n"))
     ahead = F.sum("n").over(W.partitionBy("node").orderBy("run")) - F.col("n")

@@ -24,8 +24,8 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1) -> DataFrame
     """Add ``host``, ``lines`` (what is left of the page) and ``n_dropped`` to each page.
 
     ``pages`` needs ``url`` and ``html``.  A line is boilerplate of a host if more than ``max_share`` of the host's pages,
-    under two URLs at least, contain it; it is dropped from all pages of that host.  One page fetched again and again
-    thus keeps its text.  Lines and URLs are compared by a 64-bit hash.
+    two with different lines at least, contain it; it is dropped from all pages of that host.  A page fetched again and
+    again, or shown under several URLs, thus keeps its text.  Lines and pages are compared by a 64-bit hash.
 
     A page counts a line once, however often it repeats there.  Pages without a readable host keep all lines; null or
     empty pages have none.  Repeated pages count like any others, and existing columns of the new names are replaced.
@@ -36,7 +36,7 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.1) -> DataFrame
     hashes = lambda: F.transform("lines", lambda line: F.xxhash64(line))
     known = split.where("host is not null")
     hosts = known.groupBy("host").agg(F.count("*").alias("pages"))
-    found = known.select("host", F.xxhash64("url").alias("page"), F.explode(F.array_distinct(hashes())).alias("line")).groupBy("host", "line").agg(
+    found = known.select("host", F.xxhash64("lines").alias("page"), F.explode(F.array_distinct(hashes())).alias("line")).groupBy("host", "line").agg(
         F.count("*").alias("n"), F.min("page").alias("one"), F.max("page").alias("other"))
     common = found.where("one <> other").join(hosts, "host").where(F.col("n") > max_share * F.col("pages"))
     common = stored(common.groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "site-boilerplate")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from linkpulse.llm.storage import stored
 from linkpulse.llm.urls import url_host
 
+#: Parts into which the captures of one domain are dealt.
+SPREAD = 16
+
 
 def domains(url: Column) -> Column:
     """The host of a URL and all its parent domains; none if the URL has no readable host."""
@@ -38,8 +41,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     listed = stored(validity(entries), "url-filter-intervals")
     captures = captures.drop("blocked_by", "listed_since")
     seen = captures.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
-    asked = seen.select("url", "fetched_at", F.explode(domains(F.col("url"))).alias("domain"))
-    active = asked.join(listed, "domain").where("since <= fetched_at and (until is null or fetched_at < until)")
+    # A popular parent domain is asked about by many captures, so these are dealt over SPREAD copies of the short list.
+    asked = seen.select("url", "fetched_at", F.pmod(F.xxhash64("url"), F.lit(SPREAD)).alias("part"), F.explode(domains(F.col("url"))).alias("domain"))
+    copies = listed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    active = asked.join(copies, ["domain", "part"]).where("since <= fetched_at and (until is null or fetched_at < until)")
     verdicts = active.groupBy("url", "fetched_at").agg(F.min(F.struct(F.length("domain"), "domain", "since")).alias("hit"))
     verdicts = stored(verdicts.select("url", "fetched_at", F.col("hit.domain").alias("blocked_by"), F.col("hit.since").alias("listed_since")), "url-filter-verdicts")
     return captures.join(verdicts, ["url", "fetched_at"], "left").select(*captures.columns, "blocked_by", "listed_since")

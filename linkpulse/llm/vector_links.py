@@ -84,10 +84,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return pd.DataFrame({"cell": away.argmin(axis=1), "distance": away.min(axis=1)})
 
     homes = stored(classes.withColumn("home", nearest("embedding")).select("*", "home.*").drop("home"), "vector-cells")
-    borders = homes.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).toPandas().set_index("cell")
+    borders = homes.groupBy("cell").agg(F.max("distance").alias("radius")).toPandas().set_index("cell")
     radius = borders["radius"].reindex(range(len(pivots)), fill_value=-np.inf).to_numpy()
-    parts = borders["n"].reindex(range(len(pivots)), fill_value=0).to_numpy() // CELL_ROWS + 1
-    shares = -(-total // VISITOR_ROWS)
 
     @F.pandas_udf("array<int>")
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -95,12 +93,17 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             near = distances(unit_vectors(batch, width), pivots) <= radius + reach
             yield pd.Series([np.flatnonzero(row).astype(np.int32) for row in near])
 
-    size = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("cell") + 1)
+    # A cell is cut by its own residents (parts) and its own visitors (shares), so a vector is copied only as its cells need.
+    homes = stored(homes.withColumn("visits", visited("embedding")), "vector-visits")
+    crowds = homes.select(F.explode("visits").alias("cell")).groupBy("cell").agg(F.floor((F.count("*") - 1) / VISITOR_ROWS + 1).alias("shares"))
+    sizes = homes.groupBy("cell").agg(F.floor(F.count("*") / CELL_ROWS + 1).alias("parts")).join(crowds, "cell")
+    sizes = stored(sizes, "vector-cell-sizes")
+    dealt = lambda count, *salt: F.pmod(F.xxhash64("id", *salt), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     row = ["id", "copies", "embedding"]
-    residents = homes.select(*row, F.lit(True).alias("resident"), "cell", F.pmod(F.xxhash64("id"), size.cast("long")).alias("part"),
-                             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
-    guests = homes.select(*row, F.lit(False).alias("resident"), F.explode(visited("embedding")).alias("cell")).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), size.cast("long") - 1)).alias("part"), F.pmod(F.xxhash64("id", F.lit("share")), F.lit(shares).cast("long")).alias("share"))
+    residents = homes.join(sizes, "cell").select(*row, F.lit(True).alias("resident"), "cell", dealt("parts").alias("part"), every("shares").alias("share"))
+    guests = homes.select(*row, F.explode("visits").alias("cell")).join(sizes, "cell").select(
+        *row, F.lit(False).alias("resident"), "cell", every("parts").alias("part"), dealt("shares", F.lit("share")).alias("share"))
     links = residents.unionByName(guests).groupBy("cell", "part", "share").applyInPandas(
         lambda group: link_cell(group, width, cosine), "a long, n long, b long")
     links = stored(links, "vector-links")

@@ -5,9 +5,11 @@ import hashlib
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkpulse.llm import vector_links
 from linkpulse.llm.boilerplate import drop_site_boilerplate
 from linkpulse.llm.decontamination import mark_contamination
 from linkpulse.llm.mixing import mix_sources
@@ -103,6 +105,23 @@ def test_vectors_link_by_cosine(spark):
     assert got == {1: (2, 1), 2: (3, 1), 3: (2, 1), 4: (3, 1)} | {i: (0, i) for i in range(5, 11)}
 
 
+def test_vectors_in_many_split_cells_link_as_in_plain_numpy(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 10)
+    monkeypatch.setattr(vector_links, "VISITOR_ROWS", 25)
+    draw = np.random.default_rng(5)
+    centers = draw.normal(size=(12, 6))
+    vectors = np.vstack([centers[draw.integers(0, 12, 260) // (1 + (np.arange(260) % 3 == 0))] + draw.normal(scale=0.25, size=(260, 6)), centers[:3], centers[:3]])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    smallest = np.arange(len(vectors))
+    for _ in vectors:
+        smallest = np.minimum(smallest, np.where(near, smallest, len(vectors)).min(axis=1))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(rows).collect()}
+    assert got == {i: (near[i].sum(), smallest[i]) for i in range(len(vectors))}
+
+
 @pytest.mark.parametrize("range_bytes", [97, 1 << 20])
 def test_archives_give_back_every_page_from_any_ranges(spark, range_bytes):
     pages = [(1, "http://a/", "long " * 50), (2, None, "long " * 50), (3, "http://b/\n", None), (4, "u", "é\x1f\x8b\x08\r\n\r\n"), (5, "u", "é\x1f\x8b\x08\r\n\r\n")]
@@ -173,3 +192,10 @@ def test_untidy_urls_have_a_host(spark):
     cleaned = {r.url: r for r in drop_site_boilerplate(captures).collect()}
     assert {url: r.host for url, r in cleaned.items()} == hosts
     assert all(r.n_dropped == (r.host == "bad.example") for r in cleaned.values())
+
+
+def test_an_article_under_two_urls_keeps_its_text(spark):
+    article = "<p>Once upon a time</p><p>there was a page.</p>"
+    pages = [(f"http://small.example/{path}", article) for path in ("a", "a?print=1")] + [("http://small.example/b", "<p>Other</p>")]
+    got = drop_site_boilerplate(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert all(r.n_dropped == 0 for r in got)

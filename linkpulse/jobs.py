@@ -9,14 +9,16 @@ back from storage.  Every job reads whole tables; nothing is sampled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.functions.json_maps import map_to_json
 from linkpulse.operators import clicks as click_ops
-from linkpulse.operators import quality, reports, sketches, totals, windows
-from linkpulse.operators.messages import accepted_messages, validation_summary
-from linkpulse.plans import batch
+from linkpulse.operators import quality, reports, sketches, totals, visitors, windows
+from linkpulse.operators.messages import accepted_messages, at_ingest_time, validation_summary
+from linkpulse.plans import batch, upkeep
 from linkpulse.session import scratch_path
 from linkpulse.sources import read_click_history, read_message_archive, read_totals_snapshot
 from linkpulse.schemas import MESSAGE_FIELDS
@@ -352,3 +354,40 @@ def ingest_gap_report(spark, tables_dir):
 def click_log_day_backfill(spark, tables_dir):
     """Totals of each week on record, rebuilt from the days of the click log that it covers."""
     return batch.run_weekly_backfills(spark, history(spark, tables_dir), scratch_path(spark, "backfill"))
+
+
+# ---------------------------------------------- visitors, over all clicks on record
+
+def click_spikes(spark, tables_dir):
+    """Hours in which a link got far more clicks than in the day before."""
+    return reports.click_spikes(messages(spark, tables_dir))
+
+
+def link_audience(spark, tables_dir):
+    """Each link's clicks by referring site, operating system and browser."""
+    return visitors.link_audience(history(spark, tables_dir), messages(spark, tables_dir))
+
+
+def valid_click_totals(spark, tables_dir):
+    """Daily clicks per link without those of programs and double clicks."""
+    return visitors.valid_click_totals(history(spark, tables_dir), messages(spark, tables_dir))
+
+
+def visitor_retention(spark, tables_dir):
+    """Visitors by the week of their first click, followed week by week."""
+    return visitors.visitor_retention(history(spark, tables_dir), messages(spark, tables_dir))
+
+
+# ------------------------------------------------------- upkeep of stored tables
+
+def click_log_retention(spark, tables_dir, cutoff=dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)):
+    """The stored click log with shortened addresses and referers before ``cutoff``."""
+    return upkeep.run_click_log_retention(history(spark, tables_dir), cutoff, scratch_path(spark, "retention"))
+
+
+def totals_gap_repair(spark, tables_dir):
+    """Totals of the live job with the clicks that it never processed."""
+    archive = messages(spark, tables_dir)
+    ingest = spark.read.parquet(table_path(tables_dir, "message_ingest"))
+    live_log = batch.enriched_clicks(at_ingest_time(archive, ingest))
+    return upkeep.run_gap_repair(archive, live_log, snapshot(spark, tables_dir), scratch_path(spark, "gap-repair"))

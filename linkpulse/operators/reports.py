@@ -158,6 +158,20 @@ def hourly_link_series(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
+def click_spikes(messages: DataFrame, min_clicks: int = 10, times_usual: float = 5, past_hours: int = 24) -> DataFrame:
+    """Hours in which a link got ``times_usual`` the clicks of its mean hour in the ``past_hours`` before, and ``min_clicks`` at least.
+
+    Hours without clicks count as 0.  The first ``past_hours`` on record are not judged, since their past is incomplete.
+    """
+    hours = hourly_link_series(messages)
+    first = hours.select(F.min("hour_start")).scalar()
+    past = Window.partitionBy("short_id").orderBy(F.unix_seconds("hour_start")).rangeBetween(-3600 * past_hours, -3600)
+    usual = F.coalesce(F.sum("clicks").over(past), F.lit(0)) / past_hours
+    return (hours.withColumn("usual_clicks", usual)
+            .where((F.col("clicks") >= min_clicks) & (F.col("clicks") >= times_usual * F.col("usual_clicks")))
+            .where(F.unix_seconds("hour_start") >= F.unix_seconds(first) + 3600 * past_hours))
+
+
 def daily_link_clicks(messages: DataFrame) -> DataFrame:
     """Clicks per link and UTC day."""
     return (accepted_messages(messages, ["short_id", "event_ts"])

@@ -6,8 +6,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import model
+from pyspark.sql import functions as F
+
+from linkpulse.operators import messages as message_ops
 from linkpulse.operators.totals import totals_from_cells, totals_to_json
-from linkpulse.operators.windows import cells_from_clicks, window_aggregates_json, window_histograms
+from linkpulse.operators.windows import cells_from_clicks, window_aggregates_json, window_histograms, windowed_clicks
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 CLICK_SCHEMA = "short_id string, timestamp timestamp, country string, referer string"
@@ -117,3 +120,14 @@ def test_merging_in_two_steps_equals_merging_all(spark, rows, cut):
     stepwise = {r.short_id: (r["count"], dict(r.countries), dict(r.referers)) for r in step.collect()}
     # The cut lies on a window edge, so no window is split between the two steps.
     assert stepwise == all_at_once
+
+
+def test_rows_of_a_task_do_not_grow_with_the_archive(spark, monkeypatch):
+    monkeypatch.setattr(message_ops, "ROWS_PER_TASK", 10)
+    # Clicks made up for the test, each in a window of its own.
+    archive = spark.range(2000).select(F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"),
+                                       F.timestamp_seconds(F.col("id") * 10).alias("event_ts"), F.lit("a").alias("msg_key"),
+                                       F.lit('{"short_id":"a"}').alias("value"))
+    tasks = windowed_clicks(archive).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000
+    assert max(r["count"] for r in tasks) <= 50

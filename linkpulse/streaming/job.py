@@ -60,7 +60,8 @@ class ClickStreamJob:
 
     ``totals_text`` is an existing totals table (maps as JSON text) to go on from; it is parsed once, when
     the job is prepared.  With ``stop_at_rejected`` a message that fails decoding stops the job before its batch is written.
-    ``files_per_day`` is how many files a micro-batch writes for a day and kind at most.
+    Each task writes its own rows, so a large micro-batch is never gathered in one task per day, and a small one gives a file for each
+    topic partition.  With ``files_per_day``, rows are gathered into that many files at most for a day and kind.
 
     ``write_clicks(clicks, batch_id)`` and ``write_totals(totals, batch_id)`` bring a batch to other stores:
     its click-log rows, and one row per link it touched, with the link's new totals and maps as JSON text (see
@@ -74,7 +75,7 @@ class ClickStreamJob:
                  on_stage: Callable[[str, int], None] | None = None,
                  write_clicks: Callable[[DataFrame, int], None] | None = None,
                  write_totals: Callable[[DataFrame, int], None] | None = None,
-                 stop_at_rejected: bool = False, files_per_day: int = 1) -> None:
+                 stop_at_rejected: bool = False, files_per_day: int | None = None) -> None:
         if click_time not in CLICK_TIMES:
             raise ValueError(f"click_time must be one of {CLICK_TIMES}")
         self.spark = spark
@@ -108,6 +109,8 @@ class ClickStreamJob:
         if self.stop_at_rejected:
             rows = rows.withColumn("reason", F.when(F.col("reason").isNotNull(), rejection_error().cast("string")))
         rows = rows.withColumn("day", utc_day(F.coalesce("timestamp", "event_ts"))).select(*LOG_SCHEMA.names)
+        if self.files_per_day is None:
+            return rows
         return rows.repartition("kind", "day", F.pmod("topic_offset", F.lit(self.files_per_day)))
 
     def queries(self, messages: DataFrame, checkpoint: str, trigger: dict):

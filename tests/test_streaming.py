@@ -220,3 +220,17 @@ def test_launched_job_can_stop_at_a_rejected_message(spark, tmp_path):
     assert launch("lenient").click_log().count() == 1
     with pytest.raises(Exception, match=r"rejected click message at 0:1 \(null_key\)"):
         launch("strict", "--stop-at-rejected")
+
+
+def test_a_large_batch_of_one_day_is_written_by_several_tasks(spark, tmp_path):
+    # Clicks made up for the test, far apart in their partition but all on one day.
+    spark.range(16).select(F.lit(0).alias("topic_partition"), (F.col("id") * 100_000).alias("topic_offset"),
+                           F.timestamp_seconds(F.lit(0)).alias("event_ts"), F.lit("a").alias("msg_key"),
+                           F.lit('{"short_id":"a"}').alias("value")).write.parquet(f"{tmp_path}/source")
+    files = {}
+    for name, limit in (("free", None), ("gathered", 1)):
+        job = ClickStreamJob(spark, f"{tmp_path}/{name}", files_per_day=limit)
+        job.run_available(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{tmp_path}/source"), f"{tmp_path}/{name}-checkpoint")
+        assert job.click_log().count() == 16
+        files[name] = len(job.click_log().inputFiles())
+    assert files["gathered"] == 1 < files["free"]

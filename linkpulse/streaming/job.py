@@ -3,14 +3,14 @@
 Two streaming queries in a row:
 
     messages --first_seen--> decode --> messages/kind=../day=..   click log and rejected messages
-    click log --count per link, window, dimension and key--> cells/batch_id=N
+    click log --count per link, window, dimension and key--> counts/batch_id=N
 
 The first query appends to Parquet by day, so a day of the click log is read without the others; a message counts
-once however often it is delivered.  The second reads that log, keeps its counts in Spark's state store and writes,
-per batch, only the cells that changed.  Both progress logs lie in the checkpoint folder; a replayed batch replaces
+once however often it is delivered.  The second reads that log and writes, per batch, the counts of the batch's own
+clicks by cell.  Both progress logs lie in the checkpoint folder; a replayed batch replaces
 its own rows.  The work of a batch follows the batch, not the age of the stream.
 
-Totals are an aggregate over the newest count of each cell, on top of the totals that the job started from.  Fragments of
+Totals are an aggregate over the counts of each cell, on top of the totals that the job started from.  Fragments of
 a window thus add up before the null-referer and latest-window rules apply, and totals never
 depend on how the stream is cut into micro-batches or how late a click comes.
 
@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from linkpulse.functions.time import utc_day
+from linkpulse.functions.time import utc_day, window_start
 from linkpulse.operators.clicks import CLICK_LOG_COLUMNS
-from linkpulse.operators.messages import POSITION
+from linkpulse.operators.messages import dealt_by
 from linkpulse.operators.totals import totals_from_cells, totals_to_json
-from linkpulse.operators.windows import cells_from_clicks, window_histograms
+from linkpulse.operators.windows import WINDOW_KEYS, cells_from_clicks, window_histograms
 from linkpulse.plans.batch import (
     QUARANTINE_COLUMNS,
     TOTALS_COLUMNS,
@@ -87,7 +87,7 @@ class ClickStreamJob:
         self.write_totals = write_totals
         self.stop_at_rejected = stop_at_rejected
         self.files_per_day = files_per_day
-        self.log_root, self.cells_root, self.base_root = (f"{self.root}/{name}" for name in ("messages", "cells", "first_totals"))
+        self.log_root, self.cells_root, self.base_root = (f"{self.root}/{name}" for name in ("messages", "counts", "first_totals"))
 
     # ------------------------------------------------------------ streaming
     def prepare(self) -> None:
@@ -118,8 +118,8 @@ class ClickStreamJob:
         log = self.logged_rows(messages).writeStream.format("parquet").partitionBy("kind", "day").option("path", self.log_root)
         yield log.option("checkpointLocation", f"{checkpoint}/log").trigger(**trigger).start()
         clicks = self.spark.readStream.schema(LOG_SCHEMA).parquet(self.log_root).where("kind = 'click'")
-        cells = cells_from_clicks(clicks, time_col="timestamp").writeStream.outputMode("update").foreachBatch(self.write_cells)
-        yield cells.option("checkpointLocation", f"{checkpoint}/cells").trigger(**trigger).start()
+        counts = clicks.select("short_id", "timestamp", "country", "referer").writeStream.foreachBatch(self.write_cells)
+        yield counts.option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start()
         if self.write_clicks:
             copies = clicks.select(*CLICK_LOG_COLUMNS).writeStream.foreachBatch(self.write_clicks)
             yield copies.option("checkpointLocation", f"{checkpoint}/clicks").trigger(**trigger).start()
@@ -135,9 +135,10 @@ class ClickStreamJob:
         for query in self.queries(messages, checkpoint, {"availableNow": True}):
             query.awaitTermination()
 
-    def write_cells(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the cells that a batch changed, with their new counts; safe to run again for the same batch."""
-        write_batch(changed, self.cells_root, batch_id)
+    def write_cells(self, clicks: DataFrame, batch_id: int) -> None:
+        """Count the clicks of a batch by cell and write the counts; safe to run again for the same batch."""
+        placed = clicks.withColumn("window_start", window_start(F.col("timestamp"))).drop("timestamp")
+        write_batch(cells_from_clicks(dealt_by(placed, WINDOW_KEYS, clicks.count())), self.cells_root, batch_id)
         self.on_stage("cells", batch_id)
         if self.write_totals:
             written = self.spark.read.parquet(self.cells_root).where(F.col("batch_id") == batch_id)
@@ -154,10 +155,10 @@ class ClickStreamJob:
         return read_quarantine(self.spark, self.log_root).select(*QUARANTINE_COLUMNS)
 
     def cells(self, links: DataFrame | None = None) -> DataFrame:
-        """The newest count of each cell, of all links or of ``links`` (column ``short_id``); counts only grow."""
+        """The count of each cell over all batches, of all links or of ``links`` (column ``short_id``)."""
         cells = self.spark.read.parquet(self.cells_root)
-        cells = cells.join(links, "short_id", "left_semi") if links else cells
-        return cells.groupBy(*CELL_KEYS).agg(F.max("n").alias("n"))
+        cells = cells.join(links, "short_id", "left_semi") if links else dealt_by(cells, WINDOW_KEYS, cells.count())
+        return cells.groupBy(*CELL_KEYS).agg(F.sum("n").alias("n"))
 
     def window_aggregates(self) -> DataFrame:
         """Window aggregates over all clicks so far."""

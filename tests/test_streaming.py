@@ -117,6 +117,18 @@ def test_processing_time_gives_the_clicks_of_a_batch_one_window(spark, tmp_path)
     assert total["count"] == 20 and total.referers == ({"r0": 5, "r1": 5} if len(windows) == 2 else {"r0": 10, "r1": 10})
 
 
+def test_a_batch_writes_the_counts_of_its_own_clicks(spark, tmp_path):
+    # Made-up clicks, all in one window.
+    source, job = str(tmp_path / "source"), ClickStreamJob(spark, str(tmp_path / "out"))
+    for first in (0, 10):
+        rows = [(0, first + k, dt.datetime(2026, 3, 2), None, '{"short_id":"a"}') for k in range(10)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        job.run_available(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), str(tmp_path / "checkpoint"))
+    written = spark.read.parquet(job.cells_root).where("dim = 'country'")
+    assert sorted((r.batch_id, r.n) for r in written.collect()) == [(0, 10), (1, 10)]
+    assert [r.n for r in job.cells().collect()] == [20, 20]
+
+
 def test_ingest_time_replaces_event_time_once_per_position(spark):
     at = lambda second: dt.datetime(2026, 3, 2, 12, 0, second)
     messages = spark.createDataFrame([(0, k, at(k), None, "{}") for k in range(3)], MESSAGE_SCHEMA)

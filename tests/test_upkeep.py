@@ -62,6 +62,14 @@ def test_the_smallest_network_gives_the_country(spark):
     assert {r.country for r in nowhere.collect()} == {None}
 
 
+def test_a_repeated_click_gets_its_country_once(spark, scratch):
+    # Made-up clicks; the first is stored twice.
+    click = lambda i, ip: ("a", dt.datetime(2026, 1, 5, tzinfo=UTC), i, None, None, "IN", ip, None, None, None)
+    clicks = spark.createDataFrame([click("1", "10.0.0.1"), click("1", "10.0.0.1"), click("2", "10.0.0.1"), click("3", None)], CLICK_HISTORY_SCHEMA)
+    got = upkeep.run_country_log(clicks, spark.createDataFrame([("10.0.0.0/8", "A")], "network string, country string"), scratch)
+    assert sorted((str(r.country), r.clicks) for r in got.collect()) == [("A", 2), ("None", 1)]
+
+
 def test_old_clicks_lose_personal_data_only(spark, data_dir, scratch):
     history, cutoff = jobs.history(spark, f"{data_dir}/odd"), dt.datetime(2026, 2, 2, tzinfo=UTC)
     got = {r.id: r.asDict() for r in upkeep.run_click_log_retention(history, cutoff, scratch).collect()}

@@ -40,8 +40,8 @@ class DailyClickLog:
             self._write_merged(stored, -1)
 
     def append(self, clicks: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch of clicks; the same batch again replaces itself."""
-        write_click_log(clicks.select(*CLICK_LOG_COLUMNS), batch_path(f"{self.root}/recent", batch_id))
+        """Add one micro-batch of clicks; the same batch again replaces itself.  Its days are gathered when they are merged."""
+        write_click_log(clicks.select(*CLICK_LOG_COLUMNS), batch_path(f"{self.root}/recent", batch_id), gather=False)
         if (batch_id + 1) % self.merge_every == 0:
             recent = self._rows("recent", "batch_id").where(F.col("batch_id").between(batch_id + 1 - self.merge_every, batch_id))
             touched = recent.select("day").distinct()

@@ -17,23 +17,27 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.time import utc_day
 
+# Click logs are mostly text; this takes about a third less room than the default.
+COMPRESSION = "zstd"
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df`` (Parquet)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_click_log(clicks: DataFrame, path: str) -> None:
+def write_click_log(clicks: DataFrame, path: str, gather: bool = True) -> None:
     """Write enriched clicks, partitioned by UTC day of the click time.
 
     Null fields are written as nulls.  The day partitions let later jobs read
     only the days they need.  Rows of a day meet in few tasks, so a day is few files; the planner splits large days.
+    Without ``gather`` each task writes its own rows, which moves none of them but gives a day a file from each task.
     """
     days = clicks.withColumn("day", utc_day(F.col("timestamp")))
-    write_table(days.hint("rebalance", F.col("day")), path, ["day"])
+    write_table(days.hint("rebalance", F.col("day")) if gather else days, path, ["day"])
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -44,7 +44,7 @@ from linkpulse.plans.batch import (
     take_over_totals,
 )
 from linkpulse.schemas import CLICK_HISTORY_SCHEMA, MESSAGE_SCHEMA, TOTALS_SCHEMA
-from linkpulse.sinks.tables import read_table, write_batch, write_table
+from linkpulse.sinks.tables import COMPRESSION, read_table, write_batch, write_table
 from linkpulse.streaming.first_seen import first_seen
 
 CLICK_TIMES = ("event", "processing")
@@ -115,7 +115,7 @@ class ClickStreamJob:
 
     def queries(self, messages: DataFrame, checkpoint: str, trigger: dict):
         """The job's queries in the order in which rows pass through them, each started when it is asked for."""
-        log = self.logged_rows(messages).writeStream.format("parquet").partitionBy("kind", "day").option("path", self.log_root)
+        log = self.logged_rows(messages).writeStream.format("parquet").partitionBy("kind", "day").option("compression", COMPRESSION).option("path", self.log_root)
         yield log.option("checkpointLocation", f"{checkpoint}/log").trigger(**trigger).start()
         clicks = self.spark.readStream.schema(LOG_SCHEMA).parquet(self.log_root).where("kind = 'click'")
         counts = clicks.select("short_id", "timestamp", "country", "referer").writeStream.foreachBatch(self.write_cells)

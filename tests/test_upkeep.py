@@ -134,3 +134,12 @@ def test_daily_log_keeps_few_files_and_replays_change_nothing(spark, scratch):
     newest = [*Path(scratch).glob("merged/upto=5/day=2026-01-01/*.parquet"), *Path(scratch).glob("recent/batch_id=[67]/day=2026-01-01/*.parquet")]
     assert len(newest) == 3  # the merged day and the two batches since
     assert normalize(first.select("id").collect()) == normalize([(i,) for i in expected if i.startswith("old") or i.endswith("-0")])
+
+
+def test_a_batch_is_added_by_the_tasks_that_hold_it(spark, scratch):
+    # Made-up clicks of one day, held by four tasks.
+    log = DailyClickLog(spark, scratch)
+    clicks = spark.range(8, numPartitions=4).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_FIELDS[:-1] if f.name not in ("id", "timestamp")],
+                                                    F.col("id").cast("string").alias("id"), F.timestamp_seconds(F.lit(0)).alias("timestamp"))
+    log.append(clicks, 0)
+    assert len([*Path(scratch).glob("recent/batch_id=0/day=1970-01-01/*.parquet")]) == 4

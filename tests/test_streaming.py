@@ -13,6 +13,7 @@ from linkpulse.operators.windows import window_aggregates, window_aggregates_jso
 from linkpulse.schemas import MESSAGE_SCHEMA
 from linkpulse.sinks import read_upserted, upsert_batch
 from linkpulse.sinks.tables import staged_rows
+from linkpulse.sources import read_message_stream
 from linkpulse.streaming import ClickStreamJob, run, start_event_time_windows
 from linkpulse.streaming.first_seen import first_seen
 
@@ -246,3 +247,15 @@ def test_a_large_batch_of_one_day_is_written_by_several_tasks(spark, tmp_path):
         assert job.click_log().count() == 16
         files[name] = len(job.click_log().inputFiles())
     assert files["gathered"] == 1 < files["free"]
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
+    # Made-up clicks in four files, the last of which repeats the first.
+    source = str(tmp_path / "source")
+    for first in (0, 10, 20, 0):
+        rows = [(0, first + k, dt.datetime(2026, 3, 2), None, '{"short_id":"a"}') for k in range(10)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    job, checkpoint = ClickStreamJob(spark, str(tmp_path / "out")), str(tmp_path / "checkpoint")
+    job.run_available(read_message_stream(spark, source, max_bytes_per_trigger=1), checkpoint)
+    assert len([name for name in os.listdir(f"{checkpoint}/log/commits") if name.isdigit()]) >= 4
+    assert [(r.short_id, r["count"]) for r in job.totals().collect()] == [("a", 30)]

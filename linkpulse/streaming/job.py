@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse.functions.time import utc_day, window_start
 from linkpulse.operators.clicks import CLICK_LOG_COLUMNS
-from linkpulse.operators.messages import dealt_by
+from linkpulse.operators.messages import POSITION, at_ingest_time, dealt_by, times_of
 from linkpulse.operators.totals import totals_from_cells, totals_to_json
 from linkpulse.operators.windows import WINDOW_KEYS, cells_from_clicks, window_histograms
 from linkpulse.plans.batch import (
@@ -67,6 +67,8 @@ class ClickStreamJob:
     its click-log rows, and one row per link it touched, with the link's new totals and maps as JSON text (see
     ``sinks.jdbc_upsert``).  A batch that is replayed calls them again with the same rows, so they must replace rows by key.
     New totals are worked out from all cells of the touched links, so ``write_totals`` makes a batch read the cells table.
+    ``ingest`` holds recorded processing times (``topic_partition``, ``topic_offset``, ``ingest_ts``).  With it, clicks are counted
+    at these times, and those without one are not counted; the click log keeps every click with its own time.
     ``on_stage(stage, batch_id)`` is called when a batch of counts has written its ``"cells"`` and its ``"totals"``.
     """
 
@@ -75,7 +77,8 @@ class ClickStreamJob:
                  on_stage: Callable[[str, int], None] | None = None,
                  write_clicks: Callable[[DataFrame, int], None] | None = None,
                  write_totals: Callable[[DataFrame, int], None] | None = None,
-                 stop_at_rejected: bool = False, files_per_day: int | None = None) -> None:
+                 stop_at_rejected: bool = False, files_per_day: int | None = None,
+                 ingest: DataFrame | None = None) -> None:
         if click_time not in CLICK_TIMES:
             raise ValueError(f"click_time must be one of {CLICK_TIMES}")
         self.spark = spark
@@ -87,6 +90,7 @@ class ClickStreamJob:
         self.write_totals = write_totals
         self.stop_at_rejected = stop_at_rejected
         self.files_per_day = files_per_day
+        self.ingest = ingest
         self.log_root, self.cells_root, self.base_root = (f"{self.root}/{name}" for name in ("messages", "counts", "first_totals"))
 
     # ------------------------------------------------------------ streaming
@@ -118,7 +122,8 @@ class ClickStreamJob:
         log = self.logged_rows(messages).writeStream.format("parquet").partitionBy("kind", "day").option("compression", COMPRESSION).option("path", self.log_root)
         yield log.option("checkpointLocation", f"{checkpoint}/log").trigger(**trigger).start()
         clicks = self.spark.readStream.schema(LOG_SCHEMA).parquet(self.log_root).where("kind = 'click'")
-        counts = clicks.select("short_id", "timestamp", "country", "referer").writeStream.foreachBatch(self.write_cells)
+        position = POSITION if self.ingest else []
+        counts = clicks.select(*position, "short_id", "timestamp", "country", "referer").writeStream.foreachBatch(self.write_cells)
         yield counts.option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start()
         if self.write_clicks:
             copies = clicks.select(*CLICK_LOG_COLUMNS).writeStream.foreachBatch(self.write_clicks)
@@ -137,8 +142,11 @@ class ClickStreamJob:
 
     def write_cells(self, clicks: DataFrame, batch_id: int) -> None:
         """Count the clicks of a batch by cell and write the counts; safe to run again for the same batch."""
-        placed = clicks.withColumn("window_start", window_start(F.col("timestamp"))).drop("timestamp")
-        write_batch(cells_from_clicks(dealt_by(placed, WINDOW_KEYS, clicks.count())), self.cells_root, batch_id)
+        rows = clicks.count()
+        if self.ingest:
+            clicks = at_ingest_time(clicks, times_of(clicks, self.ingest, rows), "timestamp")
+        placed = clicks.withColumn("window_start", window_start(F.col("timestamp"))).drop("timestamp", *POSITION)
+        write_batch(cells_from_clicks(dealt_by(placed, WINDOW_KEYS, rows)), self.cells_root, batch_id)
         self.on_stage("cells", batch_id)
         if self.write_totals:
             written = self.spark.read.parquet(self.cells_root).where(F.col("batch_id") == batch_id)

@@ -259,3 +259,15 @@ def test_a_backlog_is_read_in_bounded_batches(spark, tmp_path):
     job.run_available(read_message_stream(spark, source, max_bytes_per_trigger=1), checkpoint)
     assert len([name for name in os.listdir(f"{checkpoint}/log/commits") if name.isdigit()]) >= 4
     assert [(r.short_id, r["count"]) for r in job.totals().collect()] == [("a", 30)]
+
+
+def test_clicks_are_counted_at_recorded_times_and_logged_at_their_own(spark, tmp_path):
+    # Made-up clicks, all in one window; three of them have recorded times, one twice, in two other windows.
+    source, at = str(tmp_path / "source"), lambda second: dt.datetime(2026, 3, 2, 12, 0, second)
+    spark.createDataFrame([(0, k, at(1), None, '{"short_id":"a"}') for k in range(5)], MESSAGE_SCHEMA).write.parquet(source)
+    ingest = spark.createDataFrame([(0, 0, at(20)), (0, 2, at(21)), (0, 2, at(21)), (0, 4, at(30)), (0, 9, at(30)), (1, 1, at(30))],
+                                   "topic_partition long, topic_offset long, ingest_ts timestamp")
+    job = ClickStreamJob(spark, str(tmp_path / "out"), ingest=ingest)
+    job.run_available(read_message_stream(spark, source), str(tmp_path / "checkpoint"))
+    assert sorted((r.window_start, r["count"]) for r in job.window_aggregates().collect()) == [(at(20), 2), (at(30), 1)]
+    assert [r.timestamp for r in job.click_log().collect()] == [at(1)] * 5

@@ -109,7 +109,7 @@ class ClickStreamJob:
     def logged_rows(self, messages: DataFrame) -> DataFrame:
         """Click-log and quarantine rows of a message stream, each position once."""
         processed = F.date_trunc("millisecond", F.current_timestamp()) if self.click_time == "processing" else None
-        rows = classified_rows(first_seen(messages.select(*MESSAGE_SCHEMA.names)), click_time=processed)
+        rows = classified_rows(first_seen(messages.select(*POSITION, "event_ts", "value")), click_time=processed)
         if self.stop_at_rejected:
             rows = rows.withColumn("reason", F.when(F.col("reason").isNotNull(), rejection_error().cast("string")))
         rows = rows.withColumn("day", utc_day(F.coalesce("timestamp", "event_ts"))).select(*LOG_SCHEMA.names)

@@ -37,30 +37,37 @@ class DailyClickLog:
             positions = {f.name: F.lit(None).cast(f.dataType) for f in LOG_FIELDS[:2]}
             stored = clicks.distinct().withColumns(positions).select(*CLICK_LOG_COLUMNS)
             write_click_log(stored.limit(0), batch_path(f"{self.root}/recent", -1))
-            self._write_merged(stored, -1)
+            path = self._merged_path(-1)
+            write_click_log(stored, path)
+            self._write_index(self.spark.read.schema(T.StructType(LOG_FIELDS)).parquet(path).select("day").distinct(), -1)
 
     def append(self, clicks: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of clicks; the same batch again replaces itself.  Its days are gathered when they are merged."""
         write_click_log(clicks.select(*CLICK_LOG_COLUMNS), batch_path(f"{self.root}/recent", batch_id), gather=False)
         if (batch_id + 1) % self.merge_every == 0:
             recent = self._rows("recent", "batch_id").where(F.col("batch_id").between(batch_id + 1 - self.merge_every, batch_id))
-            touched = recent.select("day").distinct()
-            self._write_merged(self.read(before=batch_id).join(touched, "day", "left_semi").select(*CLICK_LOG_COLUMNS), batch_id)
+            touched = recent.select("day").where("day is not null").distinct().collect()
+            # Days given as values let the scan skip the folders of all others.
+            clicks = self.read(before=batch_id).where(F.col("day").isin([r.day for r in touched]))
+            write_click_log(clicks.select(*CLICK_LOG_COLUMNS), self._merged_path(batch_id))
+            self._write_index(self.spark.createDataFrame(touched, "day date"), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All clicks with their ``day``; filter on it to read single days.  ``before`` leaves out merges from that batch on."""
         merges = self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index")
-        newest = (merges if before is None else merges.where(F.col("upto") < before)).groupBy("day").agg(F.max("upto").alias("upto"))
+        newest = (merges if before is None else merges.where(F.col("upto") < before)).where("day is not null").groupBy("day").agg(F.max("upto")).collect()
+        # One entry for each day.  Only folder names are compared with it, so files that a newer merge replaces are not opened.
+        upto = F.create_map(*[F.lit(value) for row in newest for value in row]).cast("map<date,bigint>")[F.col("day")]
+        merged = self._rows("merged", "upto").where(F.col("upto") == upto)
+        recent = self._rows("recent", "batch_id").where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
         columns = [f.name for f in LOG_FIELDS]
-        merged = self._rows("merged", "upto").join(newest, ["day", "upto"]).select(*columns)
-        recent = self._rows("recent", "batch_id").join(newest, "day", "left").where(F.col("batch_id") > F.coalesce("upto", F.lit(-1)))
-        return merged.unionByName(recent.select(*columns))
+        return merged.select(*columns).unionByName(recent.select(*columns))
 
     def _rows(self, part: str, version: str) -> DataFrame:
         return self.spark.read.schema(T.StructType([*LOG_FIELDS, T.StructField(version, T.LongType())])).parquet(f"{self.root}/{part}")
 
-    def _write_merged(self, clicks: DataFrame, upto: int) -> None:
-        path = f"{self.root}/merged/upto={upto}"
-        write_click_log(clicks, path)
-        written = self.spark.read.schema(T.StructType(LOG_FIELDS)).parquet(path).select("day").distinct()
-        write_table(written.coalesce(1), f"{self.root}/index/upto={upto}")
+    def _merged_path(self, upto: int) -> str:
+        return f"{self.root}/merged/upto={upto}"
+
+    def _write_index(self, days: DataFrame, upto: int) -> None:
+        write_table(days.coalesce(1), f"{self.root}/index/upto={upto}")

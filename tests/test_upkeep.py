@@ -143,3 +143,28 @@ def test_a_batch_is_added_by_the_tasks_that_hold_it(spark, scratch):
                                                     F.col("id").cast("string").alias("id"), F.timestamp_seconds(F.lit(0)).alias("timestamp"))
     log.append(clicks, 0)
     assert len([*Path(scratch).glob("recent/batch_id=0/day=1970-01-01/*.parquet")]) == 4
+
+
+def test_files_of_other_days_and_replaced_files_are_not_opened(spark, scratch):
+    # Made-up clicks of two days; batches add to the second only, some are empty.  Files that nobody needs are overwritten with text, so opening them fails.
+    day = lambda d: dt.datetime(2026, 1, d, 12, tzinfo=UTC)
+    spoil = lambda pattern: [path.write_text("not Parquet") for path in Path(scratch).glob(f"{pattern}/*.parquet")]
+    log, schema = DailyClickLog(spark, scratch, merge_every=2), StructType(LOG_FIELDS[:-1])
+    log.start_from(spark.createDataFrame([("a", day(d), f"old{d}", None, None, "IN", None, None, None, None) for d in (1, 2)], CLICK_HISTORY_SCHEMA))
+    assert spoil("merged/upto=-1/day=2026-01-01")
+    for number, links in enumerate(("a", "b", "", "", "c")):
+        rows = [(0, number, link, day(2), f"new{number}", None, None, "IN", None, None, None, None) for link in links]
+        log.append(spark.createDataFrame(rows, schema), number)
+    assert spoil("merged/upto=-1/day=2026-01-02") and spoil("recent/batch_id=[01]/day=2026-01-02")
+    second = log.read().where(F.col("day") == dt.date(2026, 1, 2))
+    assert sorted(r.id for r in second.collect()) == ["new0", "new1", "new4", "old2"]
+
+
+def test_new_clicks_without_a_time_stay_in_the_log(spark, scratch):
+    # Made-up clicks, one of each batch without a time and so without a day.
+    log = DailyClickLog(spark, scratch, merge_every=2)
+    log.start_from(spark.createDataFrame([], CLICK_HISTORY_SCHEMA))
+    for number in range(3):
+        rows = [(0, number, "a", at, f"{number}{at is None}", None, None, "IN", None, None, None, None) for at in (None, dt.datetime(2026, 1, 2, tzinfo=UTC))]
+        log.append(spark.createDataFrame(rows, StructType(LOG_FIELDS[:-1])), number)
+    assert sorted(r.id for r in log.read().collect()) == ["0False", "0True", "1False", "1True", "2False", "2True"]

stream_click_log_append: work out each click id once

Symptom: Decoding messages into the click log took more than half of the job's CPU time.
Evidence: The plan held the MD5 digest of a click id six times inside a condition, where Spark does not share repeated expressions, so each click was hashed six times.
Fix: The id is a column of its own before the condition that separates clicks from rejected messages; ids are unchanged.
Effect: at 1 GB of input CPU 2556 -> 2133 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 138 -> 143 MB; at 6 GB of input CPU 11754 -> 8642 s, shuffle 13.47 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 36.57 -> 36.57 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2139 -> 1851 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -70,8 +70,9 @@ def classified_rows(messages: DataFrame, keep_forwarded_for: bool = False, click
     ``kind`` is ``click`` for accepted messages (click-log columns filled) or
     ``rejected`` (``value`` and ``reason`` filled).  Raw payloads are kept
     only for rejected messages.  ``click_time`` takes the place of ``event_ts`` as the time of a click.
+    The click id is worked out before the condition: inside it, Spark computes the id's digest anew for each part of the text.
     """
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages).withColumn("id", click_id_from_position(F.col("topic_partition"), F.col("topic_offset")))
     ok = F.col("reason").isNull()
     return decoded.select(
         *POSITION,
@@ -89,11 +90,11 @@ def ingested_rows(messages: DataFrame, keep_forwarded_for: bool = False) -> Data
 
 
 def click_log_columns(keep_forwarded_for: bool = False, click_time: Column | None = None):
-    """(name, expression) pairs of the click-log columns after the position, over decoded rows."""
+    """(name, expression) pairs of the click-log columns after the position, over decoded rows with their click ``id``."""
     pairs = [
         ("short_id", F.col("short_id")),
         ("timestamp", F.col("event_ts") if click_time is None else click_time),
-        ("id", click_id_from_position(F.col("topic_partition"), F.col("topic_offset"))),
+        ("id", F.col("id")),
         ("short_created_by", F.col("short_created_by")),
         ("long_url", F.col("long_url")),
         ("country", F.lit(DEFAULT_COUNTRY)),

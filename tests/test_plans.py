@@ -177,3 +177,13 @@ def test_a_visit_ends_after_more_than_the_pause(spark):
     rows = [(0, k, t, None, '{"short_id":"%s","ip_address":"192.0.2.1"}' % "ab"[k % 2]) for k, t in enumerate(times)]
     visits = visitor_sessions(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("session_start").collect()
     assert [(r.session_start, r.session_end, r.clicks, r.links) for r in visits] == [(times[0], times[1], 2, 2), (times[2], times[-1], 9, 2)]
+
+
+def test_click_ids_are_computed_outside_the_condition(spark):
+    # Made-up messages; the second is rejected and the third has no offset.
+    rows = [(0, 1, dt.datetime(2026, 3, 2), None, '{"short_id":"a"}'), (0, 2, dt.datetime(2026, 3, 2), None, "{}"), (0, None, dt.datetime(2026, 3, 2), None, '{"short_id":"a"}')]
+    classified = batch.classified_rows(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    want = {1: str(uuid.uuid3(CLICK_ID_NAMESPACE, "click_events:0:1")), 2: None, None: str(uuid.uuid3(CLICK_ID_NAMESPACE, "click_events:0"))}
+    assert {r.topic_offset: r.id for r in classified.collect()} == want
+    conditions = classified._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "THEN id#" in conditions and "md5" not in conditions
